@@ -20,10 +20,10 @@ def year_suffix(col: Column | str) -> Column:
     """Integer of the last four characters when they are four ASCII digits, else null."""
     c = F.col(col) if isinstance(col, str) else col
     tail = F.substring(c, -4, 4)
-    return F.when(c.rlike("[0-9]{4}$"), tail.cast("int"))
+    return F.when(c.rlike("[0-9]{4}\\z"), tail.cast("int"))
 
 
 def code_suffix(col: Column | str) -> Column:
     """Integer of the last two characters of a dated class name (``d2019`` -> 19)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike("[0-9]{4}$"), F.substring(c, -2, 2).cast("int"))
+    return F.when(c.rlike("[0-9]{4}\\z"), F.substring(c, -2, 2).cast("int"))

@@ -138,14 +138,18 @@ def encode_classes(features: DataFrame, borders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- publication ----
 
-def publication_schema(features: DataFrame) -> DataFrame:
-    """Fixed publication columns and types; integers rounded half away from zero."""
+def publication_schema(features: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Fixed publication columns and types; integers rounded half away from zero.
+
+    Columns named in ``extra`` are carried in front (routing columns, say).
+    """
     target = target_of("biome", "layer")
     sub_class = F.when(
         target.isin("amazonia", "amazonia_legal") & F.col("layer").isin(*SUB_CLASS_LAYERS),
         F.col("sub_class"),
     ).otherwise(F.lit(None).cast("string"))
     return features.select(
+        *(extra or []),
         target.alias("target"),
         "layer",
         F.col("uid").alias("fid"),
@@ -177,7 +181,7 @@ def derive_year(features: DataFrame) -> DataFrame:
 def class_suffix_rejects(features: DataFrame) -> DataFrame:
     """Dated-layer rows whose class name has no usable year suffix, with the reason."""
     reason = F.when(F.col("class_name").isNull(), F.lit("null_class")).when(
-        ~F.col("class_name").rlike("[0-9]{4}$"), F.lit("bad_suffix")
+        ~F.col("class_name").rlike("[0-9]{4}\\z"), F.lit("bad_suffix")
     )
     return (
         features.filter(is_dated_layer("layer"))
@@ -221,6 +225,11 @@ def route_release(features: DataFrame, cutoff: int = CUTOFF_YEAR) -> DataFrame:
     )
 
 
+def routed_columns(routed: DataFrame) -> DataFrame:
+    """The route of each row: bundle, out_layer, target, layer, uid."""
+    return routed.select("bundle", "out_layer", "target", "layer", "uid")
+
+
 # ------------------------------------------------------------ renumbering ----
 
 def renumber_ids(features: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
@@ -260,8 +269,7 @@ def catalog_layers(catalog: DataFrame, table_type: str = "BASE TABLE") -> DataFr
     name = F.col("table_name")
     lname = F.lower(name)
     target = (
-        F.when((F.col("table_catalog") == "amazonia") & (name == "amazon_biome_border"), F.lit("amazonia"))
-        .when((F.col("table_catalog") == "amazonia") & lname.endswith("_biome"), F.lit("amazonia"))
+        F.when((F.col("table_catalog") == "amazonia") & lname.endswith("_biome"), F.lit("amazonia"))
         .when(F.col("table_catalog") == "amazonia", F.lit("amazonia_legal"))
         .otherwise(F.col("table_catalog"))
     )

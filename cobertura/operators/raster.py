@@ -10,13 +10,13 @@ touching runs of equal value. Cell (row, col) has centre
 
 Plan shape, per step:
 
-* rasterize -- polygon edges are exploded to the rows they cross, crossings are
-  grouped per (feature row, grid row), sorted and paired into runs. The shuffle
-  key is (feature row, grid row), so one huge border spreads over all tasks.
-* overlay   -- runs are cut at fixed column blocks, identical pieces are
-  pre-aggregated (map-side) to their winner, then each (row, block) group --
-  bounded by the block width -- is painted with array functions; a window over
-  (target, row) merges touching runs back into maximal runs.
+* rasterize -- polygon edges are exploded to the rows they cross; crossings are
+  grouped per (feature row, grid row) and reduced to run boundaries by parity.
+  The shuffle key is (feature row, grid row), so one huge border spreads over
+  all tasks.
+* overlay   -- a vectorised sweep in ``mapInPandas``: each batch is painted on
+  its own (map-side combine), then runs are partitioned by grid row and painted
+  once more, highest rank winning per cell.
 * map algebra, area reports -- projections and aggregations over runs; areas
   multiply integer cell counts per row by the row's cell area.
 """
@@ -26,16 +26,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cobertura.functions.cellarea import row_area_km2
 from cobertura.functions.geometry import bbox, ring_edges
 from cobertura.functions.targets import target_of
+from cobertura.operators.paint import group_ids, paint_frame
 from cobertura.sources.wkb import decode_geometry
 
 RUN_COLUMNS = ("target", "row", "col_start", "col_end", "value")
-DEFAULT_BLOCK = 256
 MAIN_NODATA = 255
 FIRE_NODATA = 0
 MARCO_PRIORITIES = (1, 7)
@@ -115,14 +117,41 @@ def target_frames(borders: DataFrame, grid: Grid) -> DataFrame:
 
 # ------------------------------------------------------------- rasterize ----
 
+def _toggle_boundaries(sorted_cols: Column) -> Column:
+    """Columns that occur an odd number of times in a sorted array, in order.
+
+    Folding a sorted array and dropping the last kept value whenever the next
+    equals it keeps exactly the values of odd multiplicity.
+    """
+    empty = F.array().cast("array<int>")
+    return F.aggregate(
+        sorted_cols,
+        empty,
+        lambda acc, c: F.when(
+            (F.size(acc) > 0) & (F.element_at(acc, -1) == c), F.slice(acc, 1, F.size(acc) - 1)
+        ).otherwise(F.concat(acc, F.array(c))),
+    )
+
+
 def rasterize(burn: DataFrame, frames: DataFrame, grid: Grid, keep: Iterable[str] = ()) -> DataFrame:
     """Burn each row's ``class_number`` into the cells whose centre it covers.
 
     Even-odd rule over all rings of a row. In pixel units ``u = (x − x0)/px`` and
-    ``v = (y0 − y)/py`` an edge crosses row r when ``min(v) <= r + 0.5 < max(v)``;
-    sorted crossings pair up and a pair (a, b) covers columns
-    ``floor(a + 0.5) .. floor(b + 0.5) − 1``. Runs are clipped to the row's target
-    frame. Repeated input rows give repeated runs.
+    ``v = (y0 − y)/py`` an edge crosses row r when ``min(v) <= r + 0.5 < max(v)``.
+    A cell centre is covered when an odd number of crossings lie left of it, so
+    with ``b = floor(u + 0.5)`` per crossing, the run boundaries of a feature row
+    are the ``b`` values of odd multiplicity, and consecutive boundaries pair into
+    maximal runs. This is the same as pairing sorted crossings and merging
+    touching runs, without building pairs.
+
+    Runs are clipped to the row's target frame (``frames``: target, col_min,
+    col_max, row_min, row_max; one row per target, so it is broadcast). Repeated
+    input rows give repeated runs.
+
+    Plan: edges and crossings are generated inside the task that read the
+    feature; crossings are partially aggregated there (collect per feature row
+    and grid row) and shuffled on (feature row, grid row), so one long border is
+    spread over all tasks.
 
     ``burn`` needs target, class_number and geom (WKB); columns named in ``keep``
     are carried to the output next to row, col_start, col_end and value.
@@ -134,52 +163,53 @@ def rasterize(burn: DataFrame, frames: DataFrame, grid: Grid, keep: Iterable[str
         .withColumn("rid", F.monotonically_increasing_id())
         .withColumn("polys", decode_geometry("geom")["polys"])
     )
+    carried = ["rid", "target", "class_number", "col_min", "col_max", *keep]
     edges = rows.select(
-        "rid", "target", "class_number", "col_min", "col_max", "row_min", "row_max", *keep,
+        *carried, "row_min", "row_max",
         F.explode(F.flatten(F.transform(F.flatten(F.col("polys")), ring_edges))).alias("e"),
     )
     pix = edges.select(
-        "*",
+        *carried, "row_min", "row_max",
         ((F.col("e.x1") - x0) / px).alias("u1"),
         ((y0 - F.col("e.y1")) / py).alias("v1"),
         ((F.col("e.x2") - x0) / px).alias("u2"),
         ((y0 - F.col("e.y2")) / py).alias("v2"),
-    ).drop("e")
+    )
     vmin = F.least("v1", "v2")
     vmax = F.greatest("v1", "v2")
     r_lo = F.greatest(F.ceil(vmin - F.lit(0.5)), F.col("row_min").cast("long"))
     r_hi = F.least(F.ceil(vmax - F.lit(0.5)) - 1, F.col("row_max").cast("long") - 1)
-    spans = pix.withColumn("r_lo", r_lo.cast("int")).withColumn("r_hi", r_hi.cast("int")).filter(
-        F.col("r_lo") <= F.col("r_hi")
-    )
-    crossings = spans.select(
-        "rid", "target", "class_number", "col_min", "col_max", *keep,
-        F.explode(F.sequence("r_lo", "r_hi")).alias("row"),
-        "u1", "v1", "u2", "v2",
+    # Edges crossing no row are dropped first: sequence(3, 2) would count down.
+    crossing_edges = pix.select(
+        *carried, "u1", "v1", "u2", "v2", r_lo.cast("int").alias("r_lo"), r_hi.cast("int").alias("r_hi")
+    ).filter(F.col("r_lo") <= F.col("r_hi"))
+    crossings = crossing_edges.select(
+        *carried, "u1", "v1", "u2", "v2", F.explode(F.sequence("r_lo", "r_hi")).alias("row"),
     ).select(
-        "rid", "target", "class_number", "col_min", "col_max", *keep, "row",
-        (
+        *carried, "row",
+        F.floor(
             F.col("u1")
             + (F.col("row") + F.lit(0.5) - F.col("v1")) * (F.col("u2") - F.col("u1")) / (F.col("v2") - F.col("v1"))
-        ).alias("u"),
-    )
-    grouped = crossings.groupBy("rid", "target", "class_number", "col_min", "col_max", *keep, "row").agg(
-        F.array_sort(F.collect_list("u")).alias("us")
+            + F.lit(0.5)
+        ).cast("int").alias("b"),
     )
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.floor(F.size("us") / 2).cast("int") - 1),
-        lambda i: F.struct(
-            F.floor(F.element_at("us", i * 2 + 1) + F.lit(0.5)).cast("int").alias("s"),
-            F.floor(F.element_at("us", i * 2 + 2) + F.lit(0.5)).cast("int").alias("e"),
-        ),
+    grouped = crossings.groupBy(*carried, "row").agg(F.array_sort(F.collect_list("b")).alias("bs"))
+    bounds = grouped.select(*carried, "row", _toggle_boundaries(F.col("bs")).alias("k"))
+    runs = bounds.select(
+        *carried, "row",
+        F.explode(
+            F.when(
+                F.size("k") >= 2,
+                F.transform(
+                    F.sequence(F.lit(0), F.floor(F.size("k") / 2).cast("int") - 1),
+                    lambda i: F.struct(
+                        F.element_at("k", i * 2 + 1).alias("s"), F.element_at("k", i * 2 + 2).alias("e")
+                    ),
+                ),
+            )
+        ).alias("p"),
     )
-    with_runs = grouped.withColumn(
-        "runs", F.filter(F.when(F.size("us") >= 2, pairs).otherwise(F.array()), lambda p: p["s"] < p["e"])
-    )
-    merged = with_runs.withColumn("runs", _merge_touching(F.col("runs")))
-    out = merged.select(
-        "target", *keep, "row", "class_number", "col_min", "col_max", F.explode("runs").alias("p")
-    ).select(
+    out = runs.select(
         "target", *keep, "row",
         F.greatest(F.col("p.s"), F.col("col_min")).alias("col_start"),
         F.least(F.col("p.e"), F.col("col_max")).alias("col_end"),
@@ -188,86 +218,60 @@ def rasterize(burn: DataFrame, frames: DataFrame, grid: Grid, keep: Iterable[str
     return out.filter(F.col("col_start") < F.col("col_end"))
 
 
-def _merge_touching(runs: Column) -> Column:
-    """Merge sorted, disjoint runs where one ends exactly where the next starts."""
-    n = F.size(runs)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda k: (k <= n) & ((k == 1) | (F.element_at(runs, k)["s"] > F.element_at(runs, F.greatest(k - 1, F.lit(1)))["e"])),
-    )
-    m = F.size(starts)
-    return F.when(n == 0, runs).otherwise(
-        F.transform(
-            starts,
-            lambda k, j: F.struct(
-                F.element_at(runs, k)["s"].alias("s"),
-                F.element_at(
-                    runs,
-                    F.when(j + 1 < m, F.element_at(starts, F.least(j + 2, m)) - 1).otherwise(n),
-                )["e"].alias("e"),
-            ),
-        )
-    )
-
-
 # --------------------------------------------------------------- overlay ----
 
-def overlay(runs: DataFrame, rank: Column, keys: Iterable[str] = ("target",), block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Per cell keep the value of the covering run with the highest ``rank``.
-
-    ``rank`` must be an orderable expression over ``runs`` (a struct such as
-    (priority, uid) compares field by field). Output is in canonical run form.
+def _combine_batches(keys: list[str]):
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield paint_frame(pdf, keys, keep_rank=True)
+    return run
+
+
+def _paint_sorted_partition(keys: list[str]):
+    """Paint a partition sorted by ``keys``; a group cut by a batch edge is carried over."""
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            gid = group_ids(pdf[keys])
+            tail = gid == gid[-1]
+            carry = pdf[tail]
+            head = pdf[~tail]
+            if len(head):
+                yield paint_frame(head, keys, keep_rank=False)
+        if carry is not None and len(carry):
+            yield paint_frame(carry, keys, keep_rank=False)
+    return run
+
+
+def overlay(runs: DataFrame, r1: Column, r2: Column, keys: Iterable[str] = ("target",)) -> DataFrame:
+    """Per cell keep the value of the covering run with the highest rank (r1, then r2).
+
+    ``r1`` (int) and ``r2`` (long) are expressions over ``runs``. Output is in
+    canonical run form: maximal runs of equal value, nodata absent.
+
+    Plan: each Arrow batch is first painted on its own (a map-side combine that
+    keeps each winner's rank), then runs are hash-partitioned on (keys, row),
+    sorted, and each grid row is painted once more. Per cell "highest rank wins"
+    is associative, so painting painted batches gives the same map.
     """
-    keys = list(keys)
-    b = F.lit(block)
-    pieces = (
-        runs.withColumn("w", F.struct(rank.alias("rank"), F.col("value").alias("value")))
-        .withColumn(
-            "blk",
-            F.explode(
-                F.sequence(
-                    F.floor(F.col("col_start") / b).cast("int"),
-                    F.floor((F.col("col_end") - 1) / b).cast("int"),
-                )
-            ),
-        )
-        .select(
-            *keys, "row", "blk", "w",
-            F.greatest(F.col("col_start"), F.col("blk") * b).alias("s"),
-            F.least(F.col("col_end"), (F.col("blk") + 1) * b).alias("e"),
-        )
-    )
-    # Identical pieces collapse to their winner before the block-level shuffle.
-    distinct_pieces = pieces.groupBy(*keys, "row", "blk", "s", "e").agg(F.max("w").alias("w"))
-    blocks = distinct_pieces.groupBy(*keys, "row", "blk").agg(
-        F.collect_list(F.struct("s", "e", "w")).alias("ps")
+    keys = [*list(keys), "row"]
+    base = runs.select(
+        *keys, "col_start", "col_end", F.col("value").cast("short").alias("value"),
+        r1.cast("int").alias("r1"), r2.cast("long").alias("r2"),
     )
-    cuts = F.array_sort(F.array_distinct(F.flatten(F.transform("ps", lambda p: F.array(p["s"], p["e"])))))
-    painted = blocks.withColumn("cuts", cuts).withColumn(
-        "segs",
-        F.zip_with(
-            F.slice("cuts", 1, F.size("cuts") - 1),
-            F.slice("cuts", 2, F.size("cuts") - 1),
-            lambda s, e: F.struct(
-                s.alias("s"),
-                e.alias("e"),
-                F.array_max(
-                    F.transform(
-                        F.filter("ps", lambda p: (p["s"] <= s) & (p["e"] >= e)),
-                        lambda p: p["w"],
-                    )
-                ).alias("w"),
-            ),
-        ),
-    )
-    segs = painted.select(*keys, "row", F.explode("segs").alias("g")).filter(F.col("g.w").isNotNull())
-    flat = segs.select(
-        *keys, "row",
-        F.col("g.s").alias("col_start"),
-        F.col("g.e").alias("col_end"),
-        F.col("g.w.value").alias("value"),
+    ranked_schema = base.schema
+    combined = base.mapInPandas(_combine_batches(keys), ranked_schema)
+    out_schema = T.StructType([f for f in ranked_schema.fields if f.name not in ("r1", "r2")])
+    return (
+        combined.repartition(*keys)
+        .sortWithinPartitions(*keys, "col_start")
+        .mapInPandas(_paint_sorted_partition(keys), out_schema)
     )
-    return merge_runs(flat, keys)
 
 
 def merge_runs(runs: DataFrame, keys: Iterable[str] = ("target",)) -> DataFrame:
@@ -303,7 +307,7 @@ def class_map(layer_runs: DataFrame, include_marco: bool = False, max_year: int
         runs = runs.filter(~F.col("priority").isin(*MARCO_PRIORITIES))
     if max_year is not None:
         runs = runs.filter(F.col("year") <= F.lit(max_year))
-    return overlay(runs, F.struct("priority", "uid"))
+    return overlay(runs, F.col("priority"), F.col("uid"))
 
 
 def mosaic(target_maps: DataFrame, order: Iterable[str], name: str) -> DataFrame:
@@ -313,8 +317,8 @@ def mosaic(target_maps: DataFrame, order: Iterable[str], name: str) -> DataFrame
     for i, t in enumerate(order):
         rank = F.when(F.col("target") == t, F.lit(i)).otherwise(rank)
     runs = target_maps.filter(F.col("target").isin(*order)).withColumn("rank", rank)
-    out = overlay(runs.drop("target").withColumn("target", F.lit(name)), F.col("rank"))
-    return out
+    runs = runs.drop("target").withColumn("target", F.lit(name))
+    return overlay(runs, F.col("rank"), F.lit(0))
 
 
 # ----------------------------------------------------------- map algebra ----

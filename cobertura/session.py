@@ -84,3 +84,14 @@ def local_dir(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the output root.
+
+    Every run writes below its own folder, so overwriting an output only ever
+    replaces what the same run wrote before.
+    """
+    import uuid
+
+    return output_path(spark, job, uuid.uuid4().hex)
