@@ -229,3 +229,18 @@ def boundary_release(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "boundary")
     publish_views(spark, published_tables(boundaries), folder)
     return export_geojson_to(boundaries, folder)
+
+
+# SQL statements of the same results over the input tables, used as an
+# independent check of the DataFrame plans.
+HARMONIZE_BOUNDARIES_SQL = """
+SELECT gid, biome, kind, coalesce(nome, terrai_nom, sprclasse) AS nome, geocodigo FROM boundaries
+"""
+
+MUNICIPALITY_STATE_SQL = """
+WITH h AS (SELECT biome, kind, coalesce(nome, terrai_nom, sprclasse) AS nome, geocodigo FROM boundaries)
+SELECT m.biome, m.nome || '_' || s.nome AS name, m.geocodigo AS cod
+FROM h m JOIN h s
+  ON m.biome = s.biome AND substring(m.geocodigo, 1, 2) = s.geocodigo
+WHERE m.kind = 'municipality' AND s.kind = 'state'
+"""
