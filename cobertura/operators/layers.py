@@ -17,6 +17,7 @@ from cobertura.functions.targets import (
     SYSTEM_TABLES,
     TARGET_DATABASE,
     layer_registry,
+    painted_layers,
     main_bundle,
     starts_with_any,
     target_of,
@@ -113,6 +114,10 @@ def burn_rows(features: DataFrame, borders: DataFrame, roles: DataFrame | None =
     else:
         roles = roles.select("target", "layer", "priority")
     extra = ["geom"] if keep_geom else []
+    # Painted layer names are a short fixed list: filtering on them lets the
+    # scan skip row groups of other layers (cloud, small polygons, ...).
+    painted = sorted({layer for _, layer, _, _ in painted_layers()})
+    features = features.filter(F.col("layer").isin(*painted))
     feats = features.select(
         target_of("biome", "layer").alias("target"), "layer", "uid", "class_name", *extra
     )
