@@ -243,3 +243,69 @@ def yearly_deforestation_area(spark: SparkSession, root: str) -> DataFrame:
     """Mapped clearing per target, kind and year from the base-year maps."""
     ctx = RasterContext(spark, root)
     return raster.yearly_area(ctx.main_maps(), ctx.grid)
+
+
+# SQL statements of the same results over the input tables, used as an
+# independent check of the DataFrame plans. The painted-layer table is written
+# out as VALUES rows from the same registry the plans broadcast.
+def _registry_values() -> str:
+    from cobertura.functions.targets import painted_layers
+
+    return ", ".join(f"('{t}', '{lay}', '{role}', {prio})" for t, lay, role, prio in painted_layers())
+
+
+_TARGET_SQL = (
+    "CASE WHEN biome = 'amazonia' AND layer = 'amazon_biome_border' THEN 'amazonia' "
+    "WHEN biome = 'amazonia' AND NOT ends_with(layer, '_biome') THEN 'amazonia_legal' ELSE biome END"
+)
+
+_PRESENT_SQL = f"""
+  SELECT DISTINCT {_TARGET_SQL} AS target, layer FROM features
+  UNION
+  SELECT DISTINCT {_TARGET_SQL} AS target, layer FROM borders
+"""
+
+ASSIGN_LAYER_ROLES_SQL = f"""
+WITH registry(target, layer, role, priority) AS (VALUES {_registry_values()}),
+present AS ({_PRESENT_SQL})
+SELECT r.target, r.layer, r.role, r.priority FROM registry r JOIN present p USING (target, layer)
+"""
+
+MISSING_LAYERS_SQL = f"""
+WITH registry(target, layer, role, priority) AS (VALUES {_registry_values()}),
+present AS ({_PRESENT_SQL})
+SELECT r.target, r.layer, r.role FROM registry r ANTI JOIN present p USING (target, layer)
+"""
+
+ENCODE_CLASSES_SQL = f"""
+WITH registry(target, layer, role, priority) AS (VALUES {_registry_values()}),
+rows AS (
+  SELECT {_TARGET_SQL} AS target, layer, uid, class_name FROM features
+  UNION ALL
+  SELECT {_TARGET_SQL} AS target, layer, 0 AS uid, NULL AS class_name FROM borders
+),
+painted AS (
+  SELECT r.*, split_part(r.layer, '_', 1) AS tok,
+         regexp_matches(r.class_name, '[0-9]{{4}}$') AS dated_ok
+  FROM rows r SEMI JOIN registry g USING (target, layer)
+),
+coded AS (
+  SELECT target, layer, uid,
+    CASE WHEN tok IN ('accumulated', 'yearly') AND dated_ok THEN CAST(right(class_name, 2) AS INTEGER)
+         WHEN tok = 'residual' AND dated_ok THEN CAST(right(class_name, 2) AS INTEGER) + 40
+         WHEN tok IN ('accumulated', 'yearly', 'residual') THEN NULL
+         WHEN tok = 'hydrography' THEN 91 WHEN tok = 'cloud' THEN 99 WHEN tok = 'no' THEN 101
+         WHEN tok = 'marco' THEN 200 WHEN tok IN ('biome', 'amazon', 'brazilian') THEN 100 ELSE 255 END
+      AS class_number,
+    CASE WHEN tok IN ('accumulated', 'yearly', 'residual') THEN class_name
+         WHEN tok = 'hydrography' THEN 'Hidrografia' WHEN tok = 'cloud' THEN 'Nuvem'
+         WHEN tok = 'no' THEN 'Vegetação nativa não florestal' WHEN tok = 'marco' THEN 'Marco EU'
+         WHEN tok IN ('biome', 'amazon', 'brazilian') THEN 'Vegetação nativa' ELSE 'no data' END AS class_name,
+    CASE WHEN tok IN ('accumulated', 'yearly', 'residual') AND dated_ok THEN CAST(right(class_name, 4) AS INTEGER)
+         WHEN tok IN ('accumulated', 'yearly', 'residual') THEN NULL
+         WHEN tok = 'marco' THEN 2020 ELSE 2000 END AS year
+  FROM painted
+)
+SELECT target, layer, uid, CAST(class_number AS SMALLINT) AS class_number, class_name, year
+FROM coded WHERE class_number IS NOT NULL
+"""
