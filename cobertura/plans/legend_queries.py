@@ -39,12 +39,23 @@ def merge_legends(spark: SparkSession, root: str) -> DataFrame:
 
 def national_legends(spark: SparkSession, root: str, year: int = REFERENCE_YEAR) -> DataFrame:
     """National 'br' and 'marco_biome' legends, written under plain and year-suffixed names."""
-    inp = Inputs(spark, root)
-    roles = layers.assign_layer_roles(inp.features, inp.borders)
-    legends = L.national_legends(class_legend(spark, root, year), roles, year)
-    path = run_folder(spark, "legends") + "/national"
-    legends.write.mode("overwrite").partitionBy("name").parquet(path)
+    path = run_folder(spark, "legends")
+    write_national_legends(spark, root, path, year)
     back = spark.read.schema(
         "product string, value short, label string, color string, alpha short, name string"
-    ).parquet(path)
+    ).parquet(f"{path}/national")
     return back.select("name", "product", "value", "label", "color", "alpha")
+
+
+def write_target_legends(spark: SparkSession, root: str, path: str) -> None:
+    """Layer legends and merged product legends of every target, stored under ``path``."""
+    class_legend(spark, root).write.mode("overwrite").parquet(f"{path}/layers")
+    merge_legends(spark, root).write.mode("overwrite").partitionBy("target", "product").parquet(f"{path}/products")
+
+
+def write_national_legends(spark: SparkSession, root: str, path: str, year: int = REFERENCE_YEAR) -> None:
+    """National legends under plain and year-suffixed names, stored under ``path``."""
+    inp = Inputs(spark, root)
+    roles = layers.assign_layer_roles(inp.features, inp.borders)
+    legends = L.national_legends(class_legend(spark, root, year), roles, year)
+    legends.write.mode("overwrite").partitionBy("name").parquet(f"{path}/national")

@@ -309,3 +309,91 @@ coded AS (
 SELECT target, layer, uid, CAST(class_number AS SMALLINT) AS class_number, class_name, year
 FROM coded WHERE class_number IS NOT NULL
 """
+
+
+# ------------------------------------------------------------ whole jobs ----
+
+def _stored_layer_runs(ctx: RasterContext, folder: str) -> DataFrame:
+    """Rasterize once, store the runs, and read them back for every map built from them."""
+    path = f"{folder}/layer_runs"
+    ctx.layer_runs().write.mode("overwrite").parquet(path)
+    return ctx.spark.read.parquet(path)
+
+
+def _report(runs: DataFrame, grid: raster.Grid, product: str) -> DataFrame:
+    return raster.area_report(runs, grid).select(F.lit(product).alias("product"), "*")
+
+
+def national_products(ctx: RasterContext, folder: str, year: int = REFERENCE_YEAR) -> DataFrame:
+    """National main and cut-off mosaics, the merged map, fire maps and their reports.
+
+    Every map is stored under ``folder``; returns km² per class of each product.
+    """
+    spark = ctx.spark
+    main = national_maps(ctx, "main", folder, year)
+    marco = national_maps(ctx, "marco", folder, year)
+    merged = raster.map_algebra(main, raster.merge_native_vegetation_expr(F.col("value")))
+    v = F.col("value")
+    fire = {
+        "fire_base": raster.map_algebra(main, raster.fire_base_expr(v), nodata=raster.FIRE_NODATA),
+        "fire_consolidated": raster.map_algebra(main, raster.fire_consolidated_expr(v, FIRE_YEAR),
+                                                nodata=raster.FIRE_NODATA),
+        "fire_recent": raster.map_algebra(main, raster.fire_recent_expr(v, FIRE_YEAR), nodata=raster.FIRE_NODATA),
+    }
+    frames = spark.read.parquet(f"{folder}/national_main_{year}").select(
+        "target", F.lit(0).alias("col_min"), F.lit(0).alias("col_max"), F.lit(0).alias("row_min"),
+        F.lit(0).alias("row_max"),
+    ).limit(0)
+    raster_store.store_raster(merged, frames, ctx.grid, raster.MAIN_NODATA, f"{folder}/national_merged_{year}")
+    for name, runs in fire.items():
+        raster_store.store_raster(runs, frames, ctx.grid, raster.FIRE_NODATA, f"{folder}/{name}_{year}")
+    reports = [
+        _report(raster_store.read_raster(spark, f"{folder}/national_merged_{year}"), ctx.grid, "national"),
+        _report(marco, ctx.grid, "national_marco"),
+    ]
+    reports += [_report(raster_store.read_raster(spark, f"{folder}/{name}_{year}"), ctx.grid, name) for name in fire]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def national_release(spark: SparkSession, root: str) -> DataFrame:
+    """National products: mosaics at the reference year, merged map, cut-off mosaic,
+    fire maps and national legends, all stored; returns km² per class and product."""
+    from cobertura.plans.legend_queries import write_national_legends
+
+    ctx = RasterContext(spark, root)
+    folder = run_folder(spark, "national")
+    write_national_legends(spark, root, f"{folder}/legends")
+    return national_products(ctx, folder)
+
+
+def raster_release(spark: SparkSession, root: str) -> DataFrame:
+    """The whole raster job: per-target main, cut-off and reference-year maps, the
+    national products, legends and area reports, all stored; returns km² per class
+    of every product and target."""
+    from cobertura.plans.legend_queries import write_national_legends, write_target_legends
+
+    ctx = RasterContext(spark, root)
+    folder = run_folder(spark, "raster")
+    runs = _stored_layer_runs(ctx, folder)
+    main = raster.class_map(runs)
+    cutoff = raster.map_algebra(raster.class_map(runs, include_marco=True), raster.cutoff_2020_expr(F.col("value")))
+    reference = raster.class_map(runs, max_year=REFERENCE_YEAR)
+    products = {"main": main, "marco": cutoff, f"main_{REFERENCE_YEAR}": reference}
+    for name, maps in products.items():
+        raster_store.store_raster(maps, ctx.frames, ctx.grid, raster.MAIN_NODATA, f"{folder}/biome_{name}")
+    # The national mosaics start from the stored reference-year biome maps.
+    ref_maps = raster_store.read_raster(spark, f"{folder}/biome_main_{REFERENCE_YEAR}", list(MOSAIC_ORDER))
+    raster_store.store_raster(ref_maps, ctx.frames, ctx.grid, raster.MAIN_NODATA,
+                              f"{folder}/national/biome_main_{REFERENCE_YEAR}")
+    write_target_legends(spark, root, f"{folder}/legends")
+    write_national_legends(spark, root, f"{folder}/legends")
+    reports = [
+        _report(raster_store.read_raster(spark, f"{folder}/biome_{name}"), ctx.grid, name) for name in products
+    ]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out.unionByName(national_products(ctx, f"{folder}/national"))

@@ -1,8 +1,9 @@
 """Class maps stored as Parquet run tables, with their grid, extent and nodata value.
 
-A stored map is one dataset per product, partitioned by ``target`` and sorted by
-row inside each file, so a reader of one target or one band of rows prunes
-partitions and row groups. Grid parameters, the snapped extent and the nodata
+A stored map is one dataset per product, partitioned by ``target``. Rows are
+range-partitioned on (target, row) before writing, so each file holds one band
+of rows (a large map is written by many tasks, never one per target) and a
+reader of one band of rows prunes files and row groups by their row statistics. Grid parameters, the snapped extent and the nodata
 value are constant columns of every row: the files describe themselves and a
 later job (a national mosaic, a report) needs nothing else to use them.
 """
@@ -45,7 +46,7 @@ def store_raster(runs: DataFrame, frames: DataFrame, grid: Grid, nodata: int, pa
             F.lit(nodata).cast("short").alias("nodata"),
             "target",
         )
-        .repartition("target")
+        .repartitionByRange("target", "row")
         .sortWithinPartitions("target", "row", "col_start")
     )
     (
