@@ -3,9 +3,10 @@
 A stored map is one dataset per product, partitioned by ``target``. Rows are
 range-partitioned on (target, row) before writing, so each file holds one band
 of rows (a large map is written by many tasks, never one per target) and a
-reader of one band of rows prunes files and row groups by their row statistics. Grid parameters, the snapped extent and the nodata
-value are constant columns of every row: the files describe themselves and a
-later job (a national mosaic, a report) needs nothing else to use them.
+reader of one band of rows prunes files and row groups by their row
+statistics. Grid parameters, the snapped extent and the nodata value are
+constant columns of every row: the files describe themselves and a later job
+(a national mosaic, a report) needs nothing else to use them.
 """
 
 from __future__ import annotations
