@@ -56,17 +56,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their products.
 
-    Order: the ``cobertura.output.dir`` setting, then a ``cobertura`` folder next to
-    the checkpoint folder, then one inside the SQL warehouse folder.
+    The ``cobertura.output.dir`` setting when given, else a ``cobertura-output``
+    folder inside the checkpoint folder (the shared folder a cluster names in
+    ``spark.checkpoint.dir``; a private one only for a local session).
     """
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        return ckpt.rstrip("/") + "/cobertura-output"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    return warehouse.rstrip("/") + "/cobertura-output"
+    return ensure_checkpoint_dir(spark).rstrip("/") + "/cobertura-output"
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
