@@ -134,12 +134,16 @@ def national_maps(ctx: RasterContext, product: str, folder: str, year: int = REF
         raster_store.store_raster(maps, ctx.frames, ctx.grid, raster.MAIN_NODATA, biome_path)
     stored = raster_store.read_raster(spark, biome_path, list(MOSAIC_ORDER))
     national = raster.mosaic(stored, MOSAIC_ORDER, NATIONAL_TARGET)
-    frames = ctx.frames.filter(F.col("target").isin(*MOSAIC_ORDER)).agg(
+    raster_store.store_raster(national, national_frame(ctx), ctx.grid, raster.MAIN_NODATA, national_path)
+    return raster_store.read_raster(spark, national_path)
+
+
+def national_frame(ctx: RasterContext) -> DataFrame:
+    """Cell bounds of the national map: the union of the mosaic targets' frames."""
+    return ctx.frames.filter(F.col("target").isin(*MOSAIC_ORDER)).agg(
         F.min("col_min").alias("col_min"), F.max("col_max").alias("col_max"),
         F.min("row_min").alias("row_min"), F.max("row_max").alias("row_max"),
     ).withColumn("target", F.lit(NATIONAL_TARGET))
-    raster_store.store_raster(national, frames, ctx.grid, raster.MAIN_NODATA, national_path)
-    return raster_store.read_raster(spark, national_path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -340,10 +344,7 @@ def national_products(ctx: RasterContext, folder: str, year: int = REFERENCE_YEA
                                                 nodata=raster.FIRE_NODATA),
         "fire_recent": raster.map_algebra(main, raster.fire_recent_expr(v, FIRE_YEAR), nodata=raster.FIRE_NODATA),
     }
-    frames = spark.read.parquet(f"{folder}/national_main_{year}").select(
-        "target", F.lit(0).alias("col_min"), F.lit(0).alias("col_max"), F.lit(0).alias("row_min"),
-        F.lit(0).alias("row_max"),
-    ).limit(0)
+    frames = national_frame(ctx)
     raster_store.store_raster(merged, frames, ctx.grid, raster.MAIN_NODATA, f"{folder}/national_merged_{year}")
     for name, runs in fire.items():
         raster_store.store_raster(runs, frames, ctx.grid, raster.FIRE_NODATA, f"{folder}/{name}_{year}")
