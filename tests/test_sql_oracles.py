@@ -13,6 +13,7 @@ CASES = [
     ("assign_layer_roles", raster_queries.assign_layer_roles, raster_queries.ASSIGN_LAYER_ROLES_SQL),
     ("missing_layers", raster_queries.missing_layers, raster_queries.MISSING_LAYERS_SQL),
     ("renumber_ids", vector_queries.renumber_ids, vector_queries.RENUMBER_IDS_SQL),
+    ("vector_release", vector_queries.vector_release, vector_queries.VECTOR_RELEASE_SQL),
     ("publication_schema", vector_queries.publication_schema, vector_queries.PUBLICATION_SCHEMA_SQL),
     ("derive_year", vector_queries.derive_year, vector_queries.DERIVE_YEAR_SQL),
     ("class_suffix_rejects", vector_queries.class_suffix_rejects, vector_queries.CLASS_SUFFIX_REJECTS_SQL),
