@@ -157,3 +157,12 @@ def test_reclassifications_truth_tables(spark):
         assert r["cons"] == (10 if (0 <= x <= 21 or 50 <= x <= 90) else 0)
         assert r["rec"] == (15 if 21 < x <= 49 else 0)
         assert not (r["cons"] and r["rec"])
+
+
+def test_overlay_ignores_partitioning(spark):
+    runs = raster.rasterize(_burn(spark), _frames(spark), GRID, keep=["layer", "uid", "priority", "year"])
+    base = sorted(tuple(r) for r in raster.overlay(runs, F.col("priority"), F.col("uid")).collect())
+    for n in (1, 3, 11):
+        shuffled = runs.repartition(n)
+        again = sorted(tuple(r) for r in raster.overlay(shuffled, F.col("priority"), F.col("uid")).collect())
+        assert again == base
