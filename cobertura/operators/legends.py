@@ -170,6 +170,19 @@ def national_legends(legend: DataFrame, roles: DataFrame, year: int) -> DataFram
     return first.select(names.alias("name"), "product", "value", "label", "color", "alpha")
 
 
+def style_entries(legend: DataFrame) -> DataFrame:
+    """Adds the QGIS palette entry and the SLD colour-map entry of each legend row."""
+    qml = F.format_string(
+        '<paletteEntry color="%s" label="%s" value="%d" alpha="%d"/>',
+        F.col("color"), F.col("label"), F.col("value").cast("int"), F.col("alpha").cast("int"),
+    )
+    sld = F.format_string(
+        '<sld:ColorMapEntry color="%s" label="%s" quantity="%d"/>',
+        F.col("color"), F.col("label"), F.col("value").cast("int"),
+    )
+    return legend.withColumn("qml", qml).withColumn("sld", sld)
+
+
 LEGEND_SCHEMA = T.StructType([
     T.StructField("target", T.StringType()), T.StructField("layer", T.StringType()),
     T.StructField("value", T.ShortType()), T.StructField("label", T.StringType()),

@@ -49,13 +49,14 @@ def national_legends(spark: SparkSession, root: str, year: int = REFERENCE_YEAR)
 
 def write_target_legends(spark: SparkSession, root: str, path: str) -> None:
     """Layer legends and merged product legends of every target, stored under ``path``."""
-    class_legend(spark, root).write.mode("overwrite").parquet(f"{path}/layers")
-    merge_legends(spark, root).write.mode("overwrite").partitionBy("target", "product").parquet(f"{path}/products")
+    L.style_entries(class_legend(spark, root)).write.mode("overwrite").parquet(f"{path}/layers")
+    L.style_entries(merge_legends(spark, root)).write.mode("overwrite") \
+        .partitionBy("target", "product").parquet(f"{path}/products")
 
 
 def write_national_legends(spark: SparkSession, root: str, path: str, year: int = REFERENCE_YEAR) -> None:
     """National legends under plain and year-suffixed names, stored under ``path``."""
     inp = Inputs(spark, root)
     roles = layers.assign_layer_roles(inp.features, inp.borders)
-    legends = L.national_legends(class_legend(spark, root, year), roles, year)
+    legends = L.style_entries(L.national_legends(class_legend(spark, root, year), roles, year))
     legends.write.mode("overwrite").partitionBy("name").parquet(f"{path}/national")

@@ -30,12 +30,25 @@ class RasterContext:
         self.inputs = Inputs(spark, root)
         self.grid = raster.read_grid(self.inputs.grids, grid_name)
         self.frames = raster.target_frames(self.inputs.borders, self.grid)
+        self.stored_runs: DataFrame | None = None
 
     def layer_runs(self) -> DataFrame:
-        """Runs of every painted feature or border row, with layer, uid, priority, year."""
+        """Runs of every painted feature or border row, with layer, uid, priority, year.
+
+        Once :meth:`store_layer_runs` ran, the stored runs are used instead of
+        rasterizing again.
+        """
+        if self.stored_runs is not None:
+            return self.stored_runs
         burn = layers.burn_rows(self.inputs.features, self.inputs.borders)
         return raster.rasterize(burn, self.frames, self.grid, keep=["layer", "uid", "priority", "year"])
 
+    def store_layer_runs(self, path: str) -> DataFrame:
+        """Rasterize once, store the runs under ``path`` and use them from now on."""
+        self.layer_runs().write.mode("overwrite").parquet(path)
+        self.stored_runs = self.spark.read.parquet(path)
+        return self.stored_runs
+
     def main_maps(self) -> DataFrame:
         return raster.class_map(self.layer_runs())
 
@@ -184,8 +197,10 @@ def merge_native_vegetation(spark: SparkSession, root: str) -> DataFrame:
 def cutoff_2020_map(spark: SparkSession, root: str) -> DataFrame:
     """Cut-off maps of every target plus the national cut-off mosaic ('br')."""
     ctx = RasterContext(spark, root)
+    folder = run_folder(spark, "national")
+    ctx.store_layer_runs(f"{folder}/layer_runs")
     per_target = ctx.cutoff_maps()
-    national = national_maps(ctx, "marco", run_folder(spark, "national"))
+    national = national_maps(ctx, "marco", folder)
     return per_target.unionByName(national)
 
 
@@ -317,13 +332,6 @@ FROM coded WHERE class_number IS NOT NULL
 
 # ------------------------------------------------------------ whole jobs ----
 
-def _stored_layer_runs(ctx: RasterContext, folder: str) -> DataFrame:
-    """Rasterize once, store the runs, and read them back for every map built from them."""
-    path = f"{folder}/layer_runs"
-    ctx.layer_runs().write.mode("overwrite").parquet(path)
-    return ctx.spark.read.parquet(path)
-
-
 def _report(runs: DataFrame, grid: raster.Grid, product: str) -> DataFrame:
     return raster.area_report(runs, grid).select(F.lit(product).alias("product"), "*")
 
@@ -366,6 +374,7 @@ def national_release(spark: SparkSession, root: str) -> DataFrame:
 
     ctx = RasterContext(spark, root)
     folder = run_folder(spark, "national")
+    ctx.store_layer_runs(f"{folder}/layer_runs")
     write_national_legends(spark, root, f"{folder}/legends")
     return national_products(ctx, folder)
 
@@ -378,7 +387,7 @@ def raster_release(spark: SparkSession, root: str) -> DataFrame:
 
     ctx = RasterContext(spark, root)
     folder = run_folder(spark, "raster")
-    runs = _stored_layer_runs(ctx, folder)
+    runs = ctx.store_layer_runs(f"{folder}/layer_runs")
     main = raster.class_map(runs)
     cutoff = raster.map_algebra(raster.class_map(runs, include_marco=True), raster.cutoff_2020_expr(F.col("value")))
     reference = raster.class_map(runs, max_year=REFERENCE_YEAR)

@@ -29,3 +29,10 @@ def test_palette_choice_and_labels(spark):
     assert got[("amazonia", "amazon_biome_border")] == ("100 Vegetação nativa florestal", "#308703")
     assert got[("cerrado", "biome_border")] == ("100 Vegetação nativa", "#308703")
     assert got[("cerrado", "residual")] == ("50 r2010", "#ff960f")
+
+
+def test_style_entries(spark):
+    df = spark.createDataFrame([(19, "19 d2019", "#ffc300", 255)], "value short, label string, color string, alpha short")
+    row = L.style_entries(df).first()
+    assert row["qml"] == '<paletteEntry color="#ffc300" label="19 d2019" value="19" alpha="255"/>'
+    assert row["sld"] == '<sld:ColorMapEntry color="#ffc300" label="19 d2019" quantity="19"/>'

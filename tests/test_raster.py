@@ -157,6 +157,12 @@ def test_reclassifications_truth_tables(spark):
         assert r["cons"] == (10 if (0 <= x <= 21 or 50 <= x <= 90) else 0)
         assert r["rec"] == (15 if 21 < x <= 49 else 0)
         assert not (r["cons"] and r["rec"])
+    twice = codes.select(
+        raster.cutoff_2020_expr(raster.cutoff_2020_expr(v)).alias("a"), raster.cutoff_2020_expr(v).alias("b"),
+        raster.merge_native_vegetation_expr(raster.merge_native_vegetation_expr(v)).alias("c"),
+        raster.merge_native_vegetation_expr(v).alias("d"),
+    ).collect()
+    assert all(r["a"] == r["b"] and r["c"] == r["d"] for r in twice)
 
 
 def test_overlay_ignores_partitioning(spark):
