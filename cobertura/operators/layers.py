@@ -22,6 +22,7 @@ from cobertura.functions.targets import (
     starts_with_any,
     target_of,
 )
+from cobertura.session import ensure_checkpoint_dir
 
 SUB_CLASS_LAYERS = ("yearly_deforestation", "yearly_deforestation_biome")
 
@@ -237,29 +238,37 @@ def routed_columns(routed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ renumbering ----
 
-def renumber_ids(features: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def renumber_ids(features: DataFrame) -> DataFrame:
     """Rewrite ids as 1..N per (biome, layer), in order of uid then uuid (nulls last).
 
-    A layer is never sorted in one task: rows are numbered inside uid-range buckets
-    and each bucket adds the row count of the buckets before it (a small table of
-    bucket sizes with a running sum).
+    No layer is numbered in one task. The rows are sorted globally (range
+    partitioning from a sample, so a very large layer spans many balanced
+    partitions); each row's position inside its sorted partition comes from
+    ``monotonically_increasing_id``; a small table of row counts per
+    (partition, layer) gives each partition's offset within the layer. The
+    sorted rows are checkpointed so the counts and the numbering read the same
+    partitions.
     """
-    df = features.select("biome", "layer", "uid", "uuid").withColumn(
-        "bucket", F.floor(F.col("uid") / F.lit(bucket_width))
-    )
-    in_bucket = Window.partitionBy("biome", "layer", "bucket").orderBy(
-        F.col("uid").asc(), F.col("uuid").asc_nulls_last()
+    spark = features.sparkSession
+    ensure_checkpoint_dir(spark)
+    sorted_rows = (
+        features.select("biome", "layer", "uid", "uuid")
+        .orderBy("biome", "layer", "uid", F.col("uuid").asc_nulls_last())
+        .withColumn("mid", F.monotonically_increasing_id())
+        .withColumn("part", F.shiftright("mid", 33))
+        .checkpoint()
     )
-    numbered = df.withColumn("n_in_bucket", F.row_number().over(in_bucket))
-    sizes = df.groupBy("biome", "layer", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("biome", "layer").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1
+    firsts = sorted_rows.groupBy("part", "biome", "layer").agg(
+        F.min("mid").alias("first_mid"), F.count(F.lit(1)).alias("n")
     )
-    offsets = sizes.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).select(
-        "biome", "layer", "bucket", "offset"
+    before = Window.partitionBy("biome", "layer").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).select(
+        "part", "biome", "layer", "first_mid", "offset"
     )
-    return numbered.join(offsets, ["biome", "layer", "bucket"]).select(
-        "biome", "layer", "uid", "uuid", (F.col("offset") + F.col("n_in_bucket")).cast("long").alias("new_uid")
+    numbered = sorted_rows.join(F.broadcast(offsets), ["part", "biome", "layer"])
+    return numbered.select(
+        "biome", "layer", "uid", "uuid",
+        (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).cast("long").alias("new_uid"),
     )
 
 
