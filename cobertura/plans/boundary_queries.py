@@ -217,8 +217,9 @@ def publish_table(spark: SparkSession, root: str) -> DataFrame:
     """Materialize cleaned tables, expose views ``<biome>_<kind>``, drop the staging copy."""
     from cobertura.sources.catalog import publish_views
 
-    tables = published_tables(Inputs(spark, root).boundaries)
-    return publish_views(spark, tables, run_folder(spark, "boundary"))
+    boundaries = Inputs(spark, root).boundaries
+    tables = published_tables(boundaries)
+    return publish_views(spark, tables, run_folder(spark, "boundary"), present=boundaries)
 
 
 def boundary_release(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +228,7 @@ def boundary_release(spark: SparkSession, root: str) -> DataFrame:
 
     boundaries = Inputs(spark, root).boundaries
     folder = run_folder(spark, "boundary")
-    publish_views(spark, published_tables(boundaries), folder)
+    publish_views(spark, published_tables(boundaries), folder, present=boundaries)
     return export_geojson_to(boundaries, folder)
 
 

@@ -19,10 +19,14 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def publish_views(spark: SparkSession, tables: DataFrame, folder: str) -> DataFrame:
+def publish_views(spark: SparkSession, tables: DataFrame, folder: str,
+                  present: DataFrame | None = None) -> DataFrame:
     """Materialize ``tables`` (with biome and kind) under ``folder`` and create one
     view per biome and kind. Returns (view_name, biome, kind, rows).
 
+    ``present`` lists (biome, kind) pairs that get a view even when no row was
+    published for them (an empty view, rows 0).
+
     ``folder`` must be a folder this run created (see ``run_folder``): the
     staging copy written inside it is deleted at the end.
     """
@@ -41,6 +45,9 @@ def publish_views(spark: SparkSession, tables: DataFrame, folder: str) -> DataFr
     schema = staged.schema
     table = spark.read.schema(schema).parquet(published)
     counts = table.groupBy("biome", "kind").agg(F.count(F.lit(1)).alias("rows"))
+    if present is not None:
+        counts = present.select("biome", "kind").distinct().join(counts, ["biome", "kind"], "full_outer") \
+            .select("biome", "kind", F.coalesce("rows", F.lit(0)).alias("rows"))
     # Biomes and kinds are a small fixed set (7 x 4), one view each.
     for row in counts.select("biome", "kind").collect():
         name = f"{row['biome']}_{row['kind']}"

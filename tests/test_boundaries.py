@@ -149,3 +149,16 @@ def test_geojson_files_parse(spark, small_root):
         parsed[(biome, kind)] = parsed.get((biome, kind), 0) + len(doc["features"])
     assert parsed == counts
     assert sum(counts.values()) > 0
+
+
+def test_publish_table_creates_one_view_per_biome_and_kind(spark, small_root):
+    import duckdb
+
+    from cobertura.plans.boundary_queries import publish_table
+
+    out = publish_table(spark, small_root).collect()
+    present = duckdb.sql(f"select distinct biome, kind from '{small_root}/boundaries.parquet'").fetchall()
+    assert sorted((r["biome"], r["kind"]) for r in out) == sorted(present)
+    for r in out:
+        assert r["view_name"] == f"{r['biome']}_{r['kind']}"
+        assert spark.table(r["view_name"]).count() == r["rows"]
