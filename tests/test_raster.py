@@ -172,3 +172,18 @@ def test_overlay_ignores_partitioning(spark):
         shuffled = runs.repartition(n)
         again = sorted(tuple(r) for r in raster.overlay(shuffled, F.col("priority"), F.col("uid")).collect())
         assert again == base
+
+
+def test_rasterize_ignores_ring_direction(spark):
+    flipped = [
+        (lay, uid, pr, cls, yr, [[list(reversed(r)) for r in poly] for poly in polys])
+        for lay, uid, pr, cls, yr, polys in FEATURES
+    ]
+    schema = "target string, layer string, uid long, priority int, class_number short, year int, geom binary"
+
+    def runs_of(features):
+        rows = [("t", lay, uid, pr, cls, yr, bytearray(wkb_multipolygon(p))) for lay, uid, pr, cls, yr, p in features]
+        burn = spark.createDataFrame(rows, schema)
+        return sorted(tuple(r) for r in raster.rasterize(burn, _frames(spark), GRID, keep=["uid"]).collect())
+
+    assert runs_of(flipped) == runs_of(FEATURES)
