@@ -187,3 +187,21 @@ def test_rasterize_ignores_ring_direction(spark):
         return sorted(tuple(r) for r in raster.rasterize(burn, _frames(spark), GRID, keep=["uid"]).collect())
 
     assert runs_of(flipped) == runs_of(FEATURES)
+
+
+def test_area_report_uses_ellipsoidal_cell_areas(spark):
+    from cobertura.functions.cellarea import row_area_km2_py
+
+    grid = raster.Grid(-74.0, 5.5, 0.5, 0.5)
+    maps = spark.createDataFrame(
+        [("t", 0, 0, 4, 7), ("t", 1, 2, 3, 7), ("t", 1, 3, 5, 9), ("t", 20, 0, 1, 9)],
+        "target string, row int, col_start int, col_end int, value short",
+    )
+    got = {r["value"]: (r["cells"], r["area_km2"]) for r in raster.area_report(maps, grid).collect()}
+    def a(r):
+        return row_area_km2_py(r, grid.y0, grid.px, grid.py)
+
+    assert got[7][0] == 5 and abs(got[7][1] - (4 * a(0) + a(1))) < 1e-9
+    assert got[9][0] == 3 and abs(got[9][1] - (2 * a(1) + a(20))) < 1e-9
+    # A 1 x 1 degree cell at the equator covers about 12,309 km² on GRS 80.
+    assert abs(row_area_km2_py(0, 0.5, 1.0, 1.0) - 12309.0) < 5.0
