@@ -1,0 +1,142 @@
+"""Splitting self-crossing rings into simple loops, per Arrow batch.
+
+Used by the geometry repair on invalid rows only. Each shell is closed if it
+is not, then the points where two non-adjacent edges cross are inserted into
+both edges; walking the noded ring, every return to a point already on the walk
+closes a loop, which is cut out as a ring of its own. A figure-eight becomes
+two rings that touch at the crossing point. Each loop becomes the shell of its
+own polygon; a hole goes with the first new shell that contains it, or stays
+with the first one (a later step promotes holes lying outside their shell).
+Loops without area are dropped.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cobertura.sources.wkb import POLYS_TYPE
+
+
+def _crossings(xs: np.ndarray, ys: np.ndarray):
+    """(edge, parameter along the edge, x, y) for every proper crossing of two
+    non-adjacent edges of a closed ring."""
+    m = len(xs) - 1
+    ax, ay, bx, by = xs[:-1], ys[:-1], xs[1:], ys[1:]
+    dx, dy = bx - ax, by - ay
+    out = []
+    for i in range(m):
+        j = np.arange(i + 2, m)
+        if i == 0:
+            j = j[j != m - 1]
+        if len(j) == 0:
+            continue
+        den = dx[i] * dy[j] - dy[i] * dx[j]
+        ok = den != 0
+        j, den = j[ok], den[ok]
+        ex, ey = ax[j] - ax[i], ay[j] - ay[i]
+        t = (ex * dy[j] - ey * dx[j]) / den
+        u = (ex * dy[i] - ey * dx[i]) / den
+        hit = (t > 0) & (t < 1) & (u > 0) & (u < 1)
+        for jj, tt, uu in zip(j[hit], t[hit], u[hit]):
+            px, py = ax[i] + tt * dx[i], ay[i] + tt * dy[i]
+            out.append((i, tt, px, py))
+            out.append((int(jj), uu, px, py))
+    return out
+
+
+def _signed_area(ring) -> float:
+    a = np.asarray(ring)
+    return float(np.sum(a[:-1, 0] * a[1:, 1] - a[1:, 0] * a[:-1, 1]) / 2.0)
+
+
+def split_ring(xs: np.ndarray, ys: np.ndarray) -> list[list[tuple[float, float]]]:
+    """Simple closed loops of one closed ring (the ring itself when it is simple)."""
+    if len(xs) and (xs[0] != xs[-1] or ys[0] != ys[-1]):
+        xs, ys = np.append(xs, xs[0]), np.append(ys, ys[0])
+    if len(xs) < 4:
+        return [list(zip(xs.tolist(), ys.tolist()))]
+    cuts = _crossings(xs, ys)
+    by_edge: dict[int, list[tuple[float, float, float]]] = {}
+    for e, t, px, py in cuts:
+        by_edge.setdefault(e, []).append((t, px, py))
+    noded = []
+    for i in range(len(xs) - 1):
+        noded.append((float(xs[i]), float(ys[i])))
+        for _, px, py in sorted(by_edge.get(i, [])):
+            noded.append((float(px), float(py)))
+    noded.append((float(xs[-1]), float(ys[-1])))
+    loops = []
+    stack: list[tuple[float, float]] = []
+    where: dict[tuple[float, float], int] = {}
+    for pt in noded:
+        if pt in where:
+            k = where[pt]
+            loop = stack[k:] + [pt]
+            for q in stack[k + 1:]:
+                where.pop(q, None)
+            del stack[k + 1:]
+            if len(loop) >= 4 and _signed_area(loop) != 0.0:
+                loops.append(loop)
+        else:
+            where[pt] = len(stack)
+            stack.append(pt)
+    return loops
+
+
+def _inside(pt, ring) -> bool:
+    x, y = pt
+    a = np.asarray(ring)
+    x1, y1, x2, y2 = a[:-1, 0], a[:-1, 1], a[1:, 0], a[1:, 1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cross = ((y1 > y) != (y2 > y)) & (x < x1 + (y - y1) * (x2 - x1) / (y2 - y1))
+    return bool(np.count_nonzero(cross) % 2)
+
+
+def split_polygons(polys: list) -> list:
+    """Polygons (lists of rings of (x, y)) with every self-crossing shell split."""
+    out = []
+    for poly in polys:
+        if not poly:
+            continue
+        shell = np.asarray(poly[0], dtype=float)
+        loops = split_ring(shell[:, 0], shell[:, 1])
+        new = [[loop] for loop in loops]
+        for hole in poly[1:]:
+            if len(hole) < 2:
+                continue
+            probe = ((hole[0][0] + hole[1][0]) / 2, (hole[0][1] + hole[1][1]) / 2)
+            owner = next((p for p in new if _inside(probe, p[0])), new[0] if new else None)
+            if owner is not None:
+                owner.append(hole)
+        out.extend(new)
+    return out
+
+
+def _to_lists(value):
+    return [[[(pt["x"], pt["y"]) for pt in ring] for ring in poly] for poly in value]
+
+
+def split_batch(polys: pa.Array) -> pa.Array:
+    if isinstance(polys, pa.ChunkedArray):
+        polys = polys.combine_chunks()
+    rows = []
+    for value in polys.to_pylist():
+        if value is None:
+            rows.append(None)
+            continue
+        split = split_polygons(_to_lists(value))
+        rows.append([[[{"x": x, "y": y} for x, y in ring] for ring in poly] for poly in split])
+    return pa.array(rows, type=pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))))
+
+
+@F.arrow_udf(POLYS_TYPE)
+def _split_udf(values: pa.Array) -> pa.Array:
+    return split_batch(values)
+
+
+def split_self_crossing(polys: Column) -> Column:
+    """Nested polygon arrays with self-crossing shells split into simple loops."""
+    return _split_udf(polys)
