@@ -60,6 +60,7 @@ def store_raster(runs: DataFrame, frames: DataFrame, grid: Grid, nodata: int, pa
 
 def read_raster(spark: SparkSession, path: str, targets: list[str] | None = None) -> DataFrame:
     """Runs of stored maps; ``targets`` prunes partitions."""
+    spark.catalog.refreshByPath(path)
     df = spark.read.parquet(path)
     if targets is not None:
         df = df.filter(F.col("target").isin(*targets))

@@ -31,8 +31,15 @@ def write_outputs(df: DataFrame, path: str, by: list[str], max_records_per_file:
     writer.parquet(path)
 
 
+def forget_listing(spark: SparkSession, path: str) -> None:
+    """Drop cached file listings under ``path``, so a read after a rewrite sees
+    the new files, not the replaced ones."""
+    spark.catalog.refreshByPath(path)
+
+
 def read_outputs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read outputs back with their original schema (partition columns included)."""
+    forget_listing(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
