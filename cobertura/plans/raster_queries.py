@@ -245,10 +245,11 @@ def marco_area_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_report(spark: SparkSession, root: str) -> DataFrame:
-    """km² per class of the national map after merging native vegetation."""
+    """km² per class of the national map after merging native vegetation, smallest
+    cell count first (a handful of rows: one per class)."""
     ctx, national = _national_main(spark, root)
     merged = raster.map_algebra(national, raster.merge_native_vegetation_expr(F.col("value")))
-    return raster.area_report(merged, ctx.grid)
+    return raster.area_report(merged, ctx.grid).orderBy("cells", "value")
 
 
 def national_marco_area_report(spark: SparkSession, root: str) -> DataFrame:
