@@ -184,6 +184,13 @@ def derive_year(features: DataFrame) -> DataFrame:
     return features.select("biome", "layer", "uid", "class_name", year.cast("int").alias("year"))
 
 
+def with_derived_year(features: DataFrame) -> DataFrame:
+    """Features with ``year`` reset from the class-name suffix in dated layers (as a double,
+    the stored type); other layers keep theirs."""
+    derived = year_suffix(F.upper("class_name")).cast("double")
+    return features.withColumn("year", F.when(is_dated_layer("layer"), derived).otherwise(F.col("year")))
+
+
 def class_suffix_rejects(features: DataFrame) -> DataFrame:
     """Dated-layer rows whose class name has no usable year suffix, with the reason."""
     reason = F.when(F.col("class_name").isNull(), F.lit("null_class")).when(
@@ -238,7 +245,7 @@ def routed_columns(routed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ renumbering ----
 
-def renumber_ids(features: DataFrame) -> DataFrame:
+def renumber_ids(features: DataFrame, keep_all: bool = False) -> DataFrame:
     """Rewrite ids as 1..N per (biome, layer), in order of uid then uuid (nulls last).
 
     No layer is numbered in one task. The rows are sorted globally (range
@@ -247,12 +254,13 @@ def renumber_ids(features: DataFrame) -> DataFrame:
     ``monotonically_increasing_id``; a small table of row counts per
     (partition, layer) gives each partition's offset within the layer. The
     sorted rows are checkpointed so the counts and the numbering read the same
-    partitions.
+    partitions. With ``keep_all`` every input column is kept next to new_uid.
     """
     spark = features.sparkSession
     ensure_checkpoint_dir(spark)
+    cols = features.columns if keep_all else ["biome", "layer", "uid", "uuid"]
     sorted_rows = (
-        features.select("biome", "layer", "uid", "uuid")
+        features.select(*cols)
         .orderBy("biome", "layer", "uid", F.col("uuid").asc_nulls_last())
         .withColumn("mid", F.monotonically_increasing_id())
         .withColumn("part", F.shiftright("mid", 33))
@@ -267,7 +275,7 @@ def renumber_ids(features: DataFrame) -> DataFrame:
     )
     numbered = sorted_rows.join(F.broadcast(offsets), ["part", "biome", "layer"])
     return numbered.select(
-        "biome", "layer", "uid", "uuid",
+        *cols,
         (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).cast("long").alias("new_uid"),
     )
 

@@ -42,3 +42,16 @@ def test_export_bundle_rows_match_release(spark, small_root):
     assert counts == expected
     per_layer = vector_queries.export_bundle(spark, small_root, same_file=False).collect()
     assert all(r["bundle"] == r["out_layer"] for r in per_layer)
+
+
+def test_release_fixes(spark, small_root):
+    from pyspark.sql import functions as F
+
+    plain = vector_queries.release_features(spark, small_root)
+    fixed = vector_queries.release_features(spark, small_root, fix_year=True, fix_fid=True, fix_geom=True)
+    assert fixed.count() == plain.count()
+    ids = fixed.groupBy("biome", "layer").agg(F.min("uid").alias("lo"), F.max("uid").alias("hi"),
+                                              F.countDistinct("uid").alias("k"), F.count("*").alias("n"))
+    assert ids.filter((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("k") != F.col("n"))).count() == 0
+    dated = fixed.filter(F.col("layer").startswith("yearly") & F.col("class_name").rlike("[0-9]{4}$"))
+    assert dated.filter(F.col("year") != F.substring("class_name", -4, 4).cast("double")).count() == 0
