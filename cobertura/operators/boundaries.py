@@ -81,16 +81,19 @@ def extract_polygons(boundaries: DataFrame) -> DataFrame:
     ).withColumn("n_polygons", F.when(F.col("geom").isNotNull(), F.col("n_polygons")))
 
 
-def cleaned_names(boundaries: DataFrame) -> DataFrame:
-    """Harmonized rows with ``name``: cleaned for uc, verbatim otherwise."""
+def cleaned_names(boundaries: DataFrame, fix_names: bool = True) -> DataFrame:
+    """Harmonized rows with ``name``: cleaned for uc (unless ``fix_names`` is off),
+    verbatim otherwise."""
     h = harmonize_boundaries(boundaries)
+    if not fix_names:
+        return h.withColumn("name", F.col("nome"))
     name = F.when(F.col("kind") == "uc", clean_uc_name(F.col("nome"))).otherwise(F.col("nome"))
     return h.withColumn("name", name)
 
 
-def dedupe_boundaries(boundaries: DataFrame, kinds=KINDS_DEDUPED) -> DataFrame:
+def dedupe_boundaries(boundaries: DataFrame, kinds=KINDS_DEDUPED, fix_names: bool = True) -> DataFrame:
     """Distinct (biome, kind, name, polygon-only geometry); not a dissolve."""
-    rows = cleaned_names(boundaries).filter(F.col("kind").isin(*kinds))
+    rows = cleaned_names(boundaries, fix_names).filter(F.col("kind").isin(*kinds))
     polys = rows.select(
         "biome", "kind", "name", encode_multipolygon(polygon_parts(F.col("geom"))).alias("geom")
     )

@@ -109,10 +109,10 @@ def simplify_boundaries(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- outputs ----
 
-def web_rows(boundaries: DataFrame) -> DataFrame:
+def web_rows(boundaries: DataFrame, fix_names: bool = True) -> DataFrame:
     """Rows for the web files: deduplicated state/ti/uc, plain-named municipalities,
     simplified and normalized."""
-    plain = B.dedupe_boundaries(boundaries, kinds=KINDS)
+    plain = B.dedupe_boundaries(boundaries, kinds=KINDS, fix_names=fix_names)
     simple = simplify_rows(plain).select("biome", "kind", "name", "geom")
     return B.normalize_for_web(simple)
 
@@ -161,9 +161,10 @@ def write_geojson(rows: DataFrame, path: str) -> None:
     )
 
 
-def export_geojson_to(boundaries: DataFrame, folder: str) -> DataFrame:
+def export_geojson_to(boundaries: DataFrame, folder: str, fix_names: bool = True) -> DataFrame:
+    """Write the web files under ``folder``; features per (biome, kind) file."""
     spark = boundaries.sparkSession
-    rows = web_rows(boundaries).withColumn("polys", decode_geometry("geom")["polys"])
+    rows = web_rows(boundaries, fix_names).withColumn("polys", decode_geometry("geom")["polys"])
     rows = rows.checkpoint() if _has_checkpoint_dir(spark) else rows
     path = f"{folder}/geojson"
     write_geojson(rows, path)
@@ -190,9 +191,9 @@ def municipality_geojson(spark: SparkSession, root: str) -> DataFrame:
         .select("biome", F.regexp_replace("value", "^,", "").alias("feature"))
 
 
-def published_tables(boundaries: DataFrame) -> DataFrame:
+def published_tables(boundaries: DataFrame, fix_names: bool = True) -> DataFrame:
     """(biome, kind, name, codibge, geom): deduplicated state/ti/uc plus the municipality model."""
-    others = B.dedupe_boundaries(boundaries).withColumn("codibge", F.lit(None).cast("string"))
+    others = B.dedupe_boundaries(boundaries, fix_names=fix_names).withColumn("codibge", F.lit(None).cast("string"))
     mun = B.municipality_model(boundaries).withColumn("kind", F.lit("municipality"))
     return others.select("biome", "kind", "name", "codibge", "geom").unionByName(
         mun.select("biome", "kind", "name", "codibge", "geom")
@@ -222,14 +223,22 @@ def publish_table(spark: SparkSession, root: str) -> DataFrame:
     return publish_views(spark, tables, run_folder(spark, "boundary"), present=boundaries)
 
 
-def boundary_release(spark: SparkSession, root: str) -> DataFrame:
-    """Whole boundary job: tables, views and web files; returns features per web file."""
+def boundary_release(spark: SparkSession, root: str, fix_names: bool = True, fix_geom: bool = False) -> DataFrame:
+    """Whole boundary job: tables, views and web files; returns features per web file.
+
+    ``fix_names`` cleans protected-area names (on by default); ``fix_geom``
+    repairs invalid shapes first, so every later step and file sees the
+    repaired geometry (off by default).
+    """
+    from cobertura.plans.geometry_queries import repaired_features
     from cobertura.sources.catalog import publish_views
 
     boundaries = Inputs(spark, root).boundaries
+    if fix_geom:
+        boundaries = repaired_features(boundaries, key=("gid",)).drop("reason_before", "reason_after")
     folder = run_folder(spark, "boundary")
-    publish_views(spark, published_tables(boundaries), folder, present=boundaries)
-    return export_geojson_to(boundaries, folder)
+    publish_views(spark, published_tables(boundaries, fix_names), folder, present=boundaries)
+    return export_geojson_to(boundaries, folder, fix_names)
 
 
 # SQL statements of the same results over the input tables, used as an
