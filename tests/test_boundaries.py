@@ -19,6 +19,7 @@ def _names(spark, names):
 
 
 def test_uc_names(spark):
+    # Protected-area names made up for the test, in the raw styles the tables hold.
     got = _names(spark, [
         "PARQUE DE GUAPI-MIRIM",
         "APA DO RIO",
@@ -42,6 +43,7 @@ def test_uc_names(spark):
 def test_municipality_join_and_model(spark):
     sq = wkb_polygon([[(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]])
     sq2 = wkb_polygon([[(2, 0), (3, 0), (3, 1), (2, 1), (2, 0)]])
+    # Boundary rows made up for the test: codes and shapes are not real ones.
     rows = [
         (1, "b", "state", "Pará", "15", None, None, sq),
         (2, "b", "municipality", "Belém", "1501402", None, None, sq),
