@@ -326,3 +326,23 @@ def scan_matching_layers(catalog: DataFrame, target: str, table_type: str = "BAS
     biome_named = F.lower(name).endswith("_biome")
     cond = cond & (biome_named if target == "amazonia" else ~biome_named)
     return catalog.filter(cond).select(F.lit(target).alias("target"), name.alias("table_name")).distinct()
+
+
+def boundary_tables(catalog: DataFrame, table_type: str = "BASE TABLE") -> DataFrame:
+    """(biome, kind) of the boundary source tables listed in the catalog.
+
+    Boundary tables live in the ``boundaries`` catalog, one schema per biome.
+    Staging tables are left out: names matching ``%_loi%`` with ``_`` as a
+    one-character wildcard, ignoring case, as the catalog query does.
+    """
+    name = F.col("table_name")
+    return (
+        catalog.filter(
+            (F.col("table_catalog") == "boundaries")
+            & (F.col("table_type") == table_type)
+            & ~name.isin(*SYSTEM_TABLES)
+            & ~F.lower(name).rlike(".loi")
+        )
+        .select(F.col("table_schema").alias("biome"), name.alias("kind"))
+        .distinct()
+    )

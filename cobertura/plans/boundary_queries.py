@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from cobertura.functions.simplify import simplify_polys
 from cobertura.functions.geometry import count_vertices
 from cobertura.operators import boundaries as B
+from cobertura.operators.layers import boundary_tables
 from cobertura.operators.validity import invalid_geometries
 from cobertura.session import run_folder
 from cobertura.sources import sinks
@@ -233,7 +234,11 @@ def boundary_release(spark: SparkSession, root: str, fix_names: bool = True, fix
     from cobertura.plans.geometry_queries import repaired_features
     from cobertura.sources.catalog import publish_views
 
-    boundaries = Inputs(spark, root).boundaries
+    inp = Inputs(spark, root)
+    # Only the boundary tables the catalog lists for each schema are released
+    # (a short list: schemas x kinds, so it is broadcast).
+    listed = boundary_tables(inp.layer_catalog)
+    boundaries = inp.boundaries.join(F.broadcast(listed), ["biome", "kind"], "left_semi")
     if fix_geom:
         boundaries = repaired_features(boundaries, key=("gid",)).drop("reason_before", "reason_after")
     folder = run_folder(spark, "boundary")

@@ -51,3 +51,16 @@ def test_query_matches_sql(spark, data_dir, folder, name, query, sql):
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_boundary_tables_from_catalog(spark, data_dir):
+    from cobertura.operators.layers import boundary_tables
+
+    root = os.path.join(data_dir, "sf0.001")
+    got = sorted(tuple(r) for r in boundary_tables(spark.read.parquet(f"{root}/layer_catalog.parquet")).collect())
+    expected = sorted(duckdb.sql(f"""
+        SELECT DISTINCT table_schema, table_name FROM '{root}/layer_catalog.parquet'
+        WHERE table_catalog = 'boundaries' AND table_type = 'BASE TABLE'
+          AND table_name NOT IN ('spatial_ref_sys', 'geometry_columns', 'geography_columns')
+          AND table_name NOT ILIKE '%_loi%'""").fetchall())
+    assert got == expected and got
