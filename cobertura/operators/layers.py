@@ -37,9 +37,10 @@ def with_target(df: DataFrame) -> DataFrame:
     return df.withColumn("target", target_of("biome", "layer"))
 
 
-def is_dated_layer(layer: Column | str = "layer") -> Column:
+def is_dated_layer(layer: Column | str = "layer", prefixes=DATED_PREFIXES) -> Column:
+    """Whether a layer's name starts with one of the dated-layer prefixes."""
     col = F.col(layer) if isinstance(layer, str) else layer
-    return starts_with_any(col, DATED_PREFIXES)
+    return starts_with_any(col, prefixes)
 
 
 # ---------------------------------------------------------------- roles ----
@@ -178,17 +179,20 @@ def publication_schema(features: DataFrame, extra: list[str] | None = None) -> D
     )
 
 
-def derive_year(features: DataFrame) -> DataFrame:
-    """Year from the class-name suffix in dated layers; other layers keep theirs."""
-    year = F.when(is_dated_layer("layer"), year_suffix(F.upper("class_name"))).otherwise(round_to_int("year"))
+def derive_year(features: DataFrame, prefixes=DATED_PREFIXES) -> DataFrame:
+    """Year from the class-name suffix in layers starting with ``prefixes``; other
+    layers keep theirs, rounded."""
+    year = F.when(is_dated_layer("layer", prefixes), year_suffix(F.upper("class_name"))).otherwise(
+        round_to_int("year")
+    )
     return features.select("biome", "layer", "uid", "class_name", year.cast("int").alias("year"))
 
 
-def with_derived_year(features: DataFrame) -> DataFrame:
-    """Features with ``year`` reset from the class-name suffix in dated layers (as a double,
-    the stored type); other layers keep theirs."""
+def with_derived_year(features: DataFrame, prefixes=DATED_PREFIXES) -> DataFrame:
+    """Features with ``year`` reset from the class-name suffix in layers starting with
+    ``prefixes`` (as a double, the stored type); other layers keep theirs."""
     derived = year_suffix(F.upper("class_name")).cast("double")
-    return features.withColumn("year", F.when(is_dated_layer("layer"), derived).otherwise(F.col("year")))
+    return features.withColumn("year", F.when(is_dated_layer("layer", prefixes), derived).otherwise(F.col("year")))
 
 
 def class_suffix_rejects(features: DataFrame) -> DataFrame:
