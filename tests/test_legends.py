@@ -36,3 +36,29 @@ def test_style_entries(spark):
     row = L.style_entries(df).first()
     assert row["qml"] == '<paletteEntry color="#ffc300" label="19 d2019" value="19" alpha="255"/>'
     assert row["sld"] == '<sld:ColorMapEntry color="#ffc300" label="19 d2019" quantity="19"/>'
+
+
+def test_merge_and_national_legends(spark):
+    schema = "target string, layer string, value short, label string, color string, alpha short"
+    legend = spark.createDataFrame([
+        ("cerrado", "biome_border", 100, "100 Vegetação nativa", "#308703", 255),
+        ("cerrado", "hydrography", 91, "91 Hidrografia", "#0513b1", 255),
+        ("cerrado", "marco_eu_deforestation", 200, "200 Marco EU", "#b14e21", 255),
+        ("cerrado", "yearly_deforestation", 19, "19 d2019", "#ffc300", 255),
+        ("cerrado", "residual", 19, "19 r2019", "#ff9600", 255),
+        ("pampa", "hydrography", 91, "91 Hidrografia", "#000001", 255),
+        ("amazonia_legal", "hydrography", 91, "91 Hidrografia", "#000002", 255),
+    ], schema)
+    roles = spark.createDataFrame([
+        ("cerrado", "biome_border", 0), ("cerrado", "marco_eu_deforestation", 1), ("cerrado", "hydrography", 3),
+        ("cerrado", "yearly_deforestation", 5), ("cerrado", "residual", 6), ("pampa", "hydrography", 3),
+        ("amazonia_legal", "hydrography", 3),
+    ], "target string, layer string, priority int")
+    merged = {(r["target"], r["product"], r["value"]): r["label"] for r in L.merge_legends(legend, roles).collect()}
+    assert merged[("cerrado", "biome", 19)] == "19 r2019"
+    assert ("cerrado", "biome", 200) not in merged and ("cerrado", "marco", 200) in merged
+    assert sorted(v for (t, p, v) in merged if t == "cerrado" and p == "marco") == [91, 100, 200]
+    national = {(r["name"], r["value"]): (r["label"], r["color"]) for r in L.national_legends(legend, roles, 2024).collect()}
+    assert national[("br", 91)] == ("91 Hidrografia", "#000001")
+    assert national[("br_2024", 100)] == ("100 Vegetação nativa", "#308703")
+    assert ("br", 200) not in national and ("marco_biome_2024", 200) in national
