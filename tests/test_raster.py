@@ -205,3 +205,20 @@ def test_area_report_uses_ellipsoidal_cell_areas(spark):
     assert got[9][0] == 3 and abs(got[9][1] - (2 * a(1) + a(20))) < 1e-9
     # A 1 x 1 degree cell at the equator covers about 12,309 km² on GRS 80.
     assert abs(row_area_km2_py(0, 0.5, 1.0, 1.0) - 12309.0) < 5.0
+
+
+def test_paint_one_crowded_row():
+    import pandas as pd
+
+    rng = np.random.default_rng(7)
+    n = 20000
+    s = rng.integers(0, 5000, n)
+    w = rng.integers(1, 400, n)
+    pdf = pd.DataFrame({"row": 0, "col_start": s, "col_end": s + w, "value": rng.integers(0, 90, n),
+                        "r1": rng.integers(0, 12, n), "r2": rng.integers(0, 10**9, n)})
+    out = paint_frame(pdf, ["row"], keep_rank=False)
+    order = np.lexsort((np.arange(n), pdf["r2"].to_numpy(), pdf["r1"].to_numpy()))
+    line = np.full(5400, -1)
+    for i in order:
+        line[pdf["col_start"].iat[i]:pdf["col_end"].iat[i]] = pdf["value"].iat[i]
+    assert sorted(zip(out["row"], out["col_start"], out["col_end"], out["value"])) == runs_from_grid(line[None, :], 0, 0)
