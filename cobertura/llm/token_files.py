@@ -7,12 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobertura.llm.subwords import encoder, text_chunks, vocabulary_path
-from cobertura.llm.tables import shared_folder
+from cobertura.llm.tables import shared_folder, stored
 from cobertura.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
@@ -20,6 +21,10 @@ MAX_CODE_BITS = 18
 #: Decoding starts anew at every so many ids, all starts of a block side by side.
 CHECKPOINT_IDS = 256
 
+#: A block ends after so many documents, or after one as long as this.
+BLOCK_DOCUMENTS = 1000
+LONG_DOCUMENT_IDS = 500_000
+
 BLOCK_SCHEMA = ("part int, first_id long, doc_ids array<long>, lengths array<int>, "
                 "checkpoints array<long>, payload binary")
 
@@ -111,32 +116,67 @@ def decode_block(payload: bytes, checkpoints: np.ndarray, n_ids: int, table) ->
     return out.T.reshape(-1)[:n_ids]
 
 
-def _with_end(path: str, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = encoder(path).encode(texts)
-    return np.insert(ids, np.cumsum(lengths), np.uint32(end_id)), lengths + 1
+def encoded_documents(docs: DataFrame, path: str, end_id: int) -> DataFrame:
+    """Rows (doc_id, input_order, ids) of ``docs`` (doc_id, text), encoded once and stored.
+
+    The ids are compressed unsigned integers, so that they are cheap to sort by doc_id.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack, order = zstandard.ZstdCompressor(level=1).compress, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for a, b in text_chunks(texts):
+                ids, sizes = encoder(path).encode(texts[a:b])
+                ends = np.cumsum(sizes)
+                own = [pack(np.append(ids[e - n:e], np.uint32(end_id)).astype("<u4").view("<u2").reshape(-1, 2).T.tobytes())
+                       for e, n in zip(ends, sizes, strict=True)]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id")[a:b],
+                    "input_order": pa.array(np.arange(order, order + b - a)), "ids": pa.array(own, pa.binary())})
+                order += b - a
+
+    return stored(docs.mapInArrow(encode, "doc_id long, input_order long, ids binary"), "encoded-documents")
+
 
+def _unpacked(column: pa.Array) -> Iterator[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for value in column:
+        # Low halves of all ids come first, then the high ones.
+        yield np.ascontiguousarray(np.frombuffer(unpack(value.as_py()), "<u2").reshape(2, -1).T).view("<u4").ravel()
 
-def count_ids(docs: DataFrame, path: str, end_id: int) -> np.ndarray:
+
+def count_ids(encoded: DataFrame) -> np.ndarray:
     """How often each id occurs in the corpus; at most one row per id reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in text_chunks(texts):
-                found = np.bincount(_with_end(path, texts[a:b], end_id)[0], minlength=len(total))
+            for start in range(0, batch.num_rows, 500):
+                ids = np.concatenate(list(_unpacked(batch.column("ids")[start:start + 500])))
+                found = np.bincount(ids, minlength=len(total))
                 found[:len(total)] += total
                 total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "n": pa.array(total[ids], pa.int64())})
 
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
     for row in rows:
         counts[row.id] = row.n
     return counts
 
 
+def _block(part: int, first: int, keys: list, texts: list[np.ndarray], codes: np.ndarray,
+           lengths: np.ndarray) -> pa.RecordBatch:
+    payload, checkpoints = encode_block(np.concatenate(texts), codes, lengths)
+    return pa.RecordBatch.from_pydict({
+        "part": pa.array([part], pa.int32()), "first_id": pa.array([first], pa.int64()),
+        "doc_ids": pa.array([keys], pa.list_(pa.int64())),
+        "lengths": pa.array([[len(ids) for ids in texts]], pa.list_(pa.int32())),
+        "checkpoints": pa.array([checkpoints], pa.list_(pa.int64())), "payload": pa.array([payload], pa.binary())})
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None,
                       end_id: int = END_OF_DOCUMENT) -> None:
     """Write the ids of ``docs`` (doc_id, text) to ``folder`` in ascending doc_id order.
@@ -149,9 +189,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     A null or empty text is a document of the end id alone. Null doc_ids come first,
     and rows with equal doc_ids are all kept, in the order of the input.
     """
-    path = vocabulary_path(vocabulary)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lengths = code_lengths(count_ids(docs, path, end_id))
+    encoded = encoded_documents(docs, vocabulary_path(vocabulary), end_id)
+    lengths = code_lengths(count_ids(encoded))
     codes = canonical_codes(lengths)
     spark = docs.sparkSession
     spark.createDataFrame([(lengths.tolist(),)], "lengths array<int>").coalesce(1).write.parquet(f"{folder}/code")
@@ -159,24 +199,20 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts, keys = batch.column("text").to_pylist(), batch.column("doc_id")
-            for a, b in text_chunks(texts, 4_000_000):
-                ids, sizes = _with_end(path, texts[a:b], end_id)
-                payload, checkpoints = encode_block(ids, codes, lengths)
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int32()),
-                    "first_id": pa.array([first], pa.int64()),
-                    "doc_ids": pa.array([keys[a:b].to_pylist()], pa.list_(pa.int64())),
-                    "lengths": pa.array([sizes], pa.list_(pa.int32())),
-                    "checkpoints": pa.array([checkpoints], pa.list_(pa.int64())),
-                    "payload": pa.array([payload], pa.binary()),
-                })
-                first += len(ids)
+            waiting, keys = [], []
+            for key, ids in zip(batch.column("doc_id").to_pylist(), _unpacked(batch.column("ids")), strict=True):
+                waiting.append(ids)
+                keys.append(key)
+                if len(ids) >= LONG_DOCUMENT_IDS or len(waiting) >= BLOCK_DOCUMENTS:
+                    yield _block(part, first, keys, waiting, codes, lengths)
+                    first += sum(map(len, waiting))
+                    waiting, keys = [], []
+            if waiting:
+                yield _block(part, first, keys, waiting, codes, lengths)
+                first += sum(map(len, waiting))
 
     in_order = ["doc_id", "input_order"]
-    (docs.withColumn("input_order", F.monotonically_increasing_id())
-     .repartitionByRange(*in_order).sortWithinPartitions(*in_order)
-     .select("doc_id", "text").mapInArrow(encode, BLOCK_SCHEMA)
+    (encoded.repartitionByRange(*in_order).sortWithinPartitions(*in_order).mapInArrow(encode, BLOCK_SCHEMA)
      .write.option("compression", "uncompressed").parquet(f"{folder}/blocks"))
 
 
