@@ -21,7 +21,7 @@ STATES = 8
 WORD_CLASSES = 4096
 ENDING_LETTERS = 3
 END = WORD_CLASSES
-ROUNDS = 4
+ROUNDS = 3
 #: Share of a count that each seen word gives up to words never seen.
 DISCOUNT = 0.5
 _TRAINING_RUN = 64
@@ -157,13 +157,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, learn = batch.column("text").to_pylist(), batch.column("learn").to_numpy(zero_copy_only=False)
         for a, b in text_chunks(texts, _BLOCK_CHARS):
-            index: dict[bytes, int] = {}
-            tokens, lengths = [], np.zeros(b - a, np.int64)
+            words: list[bytes] = []
+            ends = np.zeros(b - a + 1, np.int64)
             for i, text in enumerate(texts[a:b]):
-                words = (text or "").encode("utf-8", "replace").lower().split()
-                lengths[i] = len(words)
-                tokens.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.int32, len(words)))
-            flat = np.concatenate(tokens)
+                words += (text or "").encode("utf-8", "replace").lower().split()
+                ends[i + 1] = len(words)
+            lengths, index = np.diff(ends), dict.fromkeys(words)
+            index = dict(zip(index, range(len(index)), strict=True))
+            flat = np.fromiter(map(index.__getitem__, words), np.int32, len(words))
             counts = np.bincount(flat[np.repeat(learn[a:b], lengths)], minlength=len(index))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()),
@@ -181,6 +182,26 @@ _BLOCK_SCHEMA = ("block long, doc_ids array<long>, learn array<boolean>, lengths
                  "words array<binary>, classes array<int>, counts array<long>")
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Blocks one at a time, their lists as arrays; a list of structs is a dict of arrays."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {}
+            for name in batch.schema.names:
+                value = batch.column(name)[i]
+                if not pa.types.is_list(value.type):
+                    row[name] = value.as_py()
+                elif value.values is None:
+                    row[name] = None
+                elif pa.types.is_struct(value.type.value_type):
+                    row[name] = dict(zip(value.type.value_type.names, (x.to_numpy() for x in value.values.flatten()), strict=False))
+                elif name == "doc_ids":
+                    row[name] = value.values
+                else:
+                    row[name] = value.values.to_numpy(zero_copy_only=False)
+            yield row
+
+
 def _with_ends(classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(classes, np.cumsum(lengths), END), lengths + 1
 
@@ -193,13 +214,12 @@ def train(blocks: DataFrame, class_counts: np.ndarray, states: int, rounds: int)
     def counted(current: Model):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, moves, emits = 0, 0, 0
-            for batch in batches:
-                for row in batch.to_pylist():
-                    learn, lengths = np.array(row["learn"], bool), np.array(row["lengths"], np.int64)
-                    classes = np.array(row["classes"], np.int32)[np.frombuffer(row["tokens"], "<i4")]
-                    classes, lengths = _with_ends(classes[np.repeat(learn, lengths)], lengths[learn])
-                    found = expected_counts(current, classes, lengths)
-                    start, moves, emits = start + found[0], moves + found[1], emits + found[2]
+            for row in _rows(batches):
+                learn, lengths = row["learn"].astype(bool), row["lengths"]
+                classes = row["classes"][np.frombuffer(row["tokens"], "<i4")]
+                classes, lengths = _with_ends(classes[np.repeat(learn, lengths)], lengths[learn])
+                found = expected_counts(current, classes, lengths)
+                start, moves, emits = start + found[0], moves + found[1], emits + found[2]
             if np.ndim(start):
                 table = np.concatenate([emits, np.reshape(start, (-1, 1)), moves.T], axis=1)
                 yield pa.RecordBatch.from_pydict({"item": pa.array(np.arange(table.shape[1])),
@@ -250,30 +270,29 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES, rounds: in
     n_all, n_types = int(tokens.sum()), int(types.sum())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                lengths, at = np.array(row["lengths"], np.int64), np.frombuffer(row["tokens"], "<i4")
-                classes = np.array(row["classes"], np.int64)
-                seen = np.zeros(len(classes), np.int64)
-                for known in row["known"] or []:
-                    seen[known["index"]] = known["n"]
-                base = np.log10((np.append(seen, ends) + 1) / (n_all + n_types + 1))
-                unseen = np.where(tokens > 0, DISCOUNT * types / np.maximum(tokens, 1), 1)[classes]
-                share = np.where(seen > 0, (seen - DISCOUNT) / np.maximum(tokens[classes], 1), unseen)
-                per_word = np.stack([base[:-1], np.log10(share), seen > 0], axis=1)
-                sums = np.append(np.zeros((1, 3)), np.cumsum(per_word[at], axis=0), axis=0)
-                ends_at = np.cumsum(lengths)
-                sums = sums[ends_at] - sums[ends_at - lengths]
-                likelihood = log_likelihoods(model, *_with_ends(classes[at], lengths)) / np.log(10)
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "learned": pa.array(row["learn"], pa.bool_()),
-                    "n_tokens": pa.array(lengths + 1), "n_known": pa.array(np.rint(sums[:, 2]).astype(np.int64) + (ends > 0)),
-                    "train_tokens": pa.array(np.full(len(lengths), n_all)),
-                    "base_score": pa.array(sums[:, 0] + base[-1]), "score": pa.array(likelihood + sums[:, 1])})
-
-    known = (words.select("block", "index", "words").join(totals, "words")
+        unseen = np.where(tokens > 0, DISCOUNT * types / np.maximum(tokens, 1), 1)
+        for row in _rows(batches):
+            lengths, at, classes = row["lengths"], np.frombuffer(row["tokens"], "<i4"), row["classes"]
+            seen = row["counts"].copy()
+            if row["known"]:
+                seen[row["known"]["index"]] = row["known"]["n"]
+            share = np.where(seen > 0, (seen - DISCOUNT) / np.maximum(tokens[classes], 1), unseen[classes])
+            text, n = np.repeat(np.arange(len(lengths)), lengths), len(lengths)
+            base, within, known_words = (np.bincount(text, x[at], n) for x in (
+                np.log10((seen + 1) / (n_all + n_types + 1)), np.log10(share), (seen > 0).astype(np.float64)))
+            likelihood = log_likelihoods(model, *_with_ends(classes[at], lengths)) / np.log(10)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": row["doc_ids"], "learned": pa.array(row["learn"], pa.bool_()), "n_tokens": pa.array(lengths + 1),
+                "n_known": pa.array(np.rint(known_words).astype(np.int64) + (ends > 0)),
+                "train_tokens": pa.array(np.full(n, n_all)),
+                "base_score": pa.array(base + np.log10((ends + 1) / (n_all + n_types + 1))),
+                "score": pa.array(likelihood + within)})
+
+    # A word whose count in its block is its total needs no answer.
+    known = (words.select("block", "index", "words", "counts").join(totals.select("words", "n"), "words")
+             .filter("n != counts")
              .groupBy("block").agg(F.collect_list(F.struct("index", "n")).alias("known")))
-    return blocks.drop("words", "counts").join(known, "block", "left").mapInArrow(
+    return blocks.drop("words").join(known, "block", "left").mapInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

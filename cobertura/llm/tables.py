@@ -17,5 +17,5 @@ def shared_folder(spark: SparkSession, job: str) -> str:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, cutting its lineage."""
     path = shared_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
