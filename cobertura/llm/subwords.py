@@ -42,6 +42,7 @@ class WordEncoder:
         self._pattern = regex.compile(steps[0]["pattern"]["Regex"])
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._marker = re.compile(b"|".join(re.escape(t.content.encode()) for t in added), re.I)
+        self._marker_start = os.path.commonprefix([t.content for t in added])[:2].encode()
         # The printable stand-in character of each byte, as the vocabulary spells it.
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._spelling = {}
@@ -49,10 +50,12 @@ class WordEncoder:
         for char in map(chr, samples):
             spelled = level.pre_tokenize_str(char)[0][0]
             self._spelling.update(zip(char.encode(), spelled, strict=True))
+        self._pieces: dict[str, list[int]] = {}
         self._reset()
 
     def _reset(self) -> None:
-        self._pieces: dict[str, list[int]] = {}
+        if len(self._pieces) > _MAX_CACHED_WORDS:
+            self._pieces = {}
         self._index: dict[bytes, int] = {}
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
@@ -79,9 +82,8 @@ class WordEncoder:
 
     def _words(self, text: str | None) -> list[bytes]:
         data = (text or "").encode("utf-8", "replace")
-        if not self._marker.search(data):
-            data = _LONE_STOP.sub(rb" \1", data.lower())
-        return data.split()
+        marked = self._marker_start in data and self._marker.search(data)
+        return data.split() if marked else _LONE_STOP.sub(rb" \1", data.lower()).split()
 
     def _learn(self, words: set[bytes]) -> None:
         encoded = [self._encode_word(word) for word in words]
