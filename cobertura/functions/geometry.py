@@ -34,11 +34,11 @@ def bbox(polys: Column | str) -> Column:
 
 
 def ring_edges(ring: Column) -> Column:
-    """Consecutive vertex pairs of a ring as struct(x1, y1, x2, y2)."""
-    n = F.size(ring)
+    """Consecutive vertex pairs of a ring as struct(x1, y1, x2, y2); none without points."""
+    edges = F.greatest(F.size(ring) - 1, F.lit(0))
     return F.zip_with(
-        F.slice(ring, 1, n - 1),
-        F.slice(ring, 2, n - 1),
+        F.slice(ring, 1, edges),
+        F.slice(ring, 2, edges),
         lambda p, q: F.struct(p["x"].alias("x1"), p["y"].alias("y1"), q["x"].alias("x2"), q["y"].alias("y2")),
     )
 

@@ -2,20 +2,24 @@
 merged legends of each product.
 
 Colours follow a class's rank within its layer (the n-th class takes the n-th
-colour of the layer's palette). The two colour ramps are generated from their
-rule for ranks 1..``MAX_RANK`` into a small table that is broadcast; the class
-codes of a layer are two-digit numbers, so no layer needs more ranks.
+colour of the layer's palette). The two colour ramps repeat after their first
+few hundred colours, so a small broadcast table holds the colour of every rank.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count, cycle, islice
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cobertura.functions.targets import FORESTED_LABEL_TARGETS, MOSAIC_ORDER
 
-MAX_RANK = 256
+# After so many colours both ramps repeat with this period.
+RAMP_START = 300
+RAMP_PERIOD = 30
 COLOR_STEP = 15
 
 # Palette chosen by the first of these names found inside the layer name.
@@ -42,59 +46,49 @@ def _hex(r: int, g: int, b: int) -> str:
     return f"#{r:02x}{g:02x}{b:02x}"
 
 
+def _climbing(top: int) -> Iterator[int]:
+    """From 0 up to ``top`` in steps, over and over, each time only to 70 % of the last top."""
+    while True:
+        yield from range(0, top + 1, COLOR_STEP)
+        top = int(top * 0.7)
+
+
+def _falling(top: int, floor: int, every: int) -> Iterator[int]:
+    """From ``top`` down, one step after ``every`` colours, back to a shrinking top below ``floor``."""
+    value = top
+    for place in count(1):
+        yield value
+        stepped = place % every == 0
+        value -= COLOR_STEP * stepped
+        value = top if value < floor else value
+        if stepped and value == top:
+            top = int(top * 0.7)
+
+
 def yellow_ramp(n: int) -> list[str]:
-    """Yellow ramp: blue climbs by the step and wraps to 0 above a shrinking cap;
-    green climbs by a third of the step every third colour and wraps to 195 above 240."""
-    r, g, b = 255, 195, 0
-    cap_b, cap_g, low_g = 190, 240, 195
-    out: list[str] = []
-    while len(out) < n:
-        out.append(_hex(r, g, b))
-        b += COLOR_STEP
-        b = b if b <= cap_b else 0
-        cap_b = int(cap_b * 0.7) if b == 0 else cap_b
-        g = g + int(COLOR_STEP / 3) if len(out) % 3 == 0 else g
-        g = g if g <= cap_g else low_g
-    return out
+    """Colours of yearly layers: blue climbs, and green rises by 5 from 195 to 240 every third colour."""
+    greens = cycle([green for green in range(195, 241, 5) for _ in range(3)])
+    return [_hex(255, green, blue) for green, blue in islice(zip(greens, _climbing(190), strict=False), n)]
 
 
 def red_ramp(n: int) -> list[str]:
-    """Red ramp: red falls every third colour and green every second, each reset to
-    its (shrinking) cap below 220 and 20; blue climbs as in the yellow ramp (cap 90)."""
-    cap_r, cap_g, cap_b = 255, 150, 90
-    low_r, low_g, low_b = 220, 20, 0
-    r, g, b = cap_r, cap_g, low_b
-    out: list[str] = []
-    while len(out) < n:
-        out.append(_hex(r, g, b))
-        step3 = len(out) % 3 == 0
-        step2 = len(out) % 2 == 0
-        r = r - COLOR_STEP if step3 else r
-        r = r if r >= low_r else cap_r
-        cap_r = int(cap_r * 0.7) if step3 and r == cap_r else cap_r
-        g = g - COLOR_STEP if step2 else g
-        g = g if g >= low_g else cap_g
-        cap_g = int(cap_g * 0.7) if step2 and g == cap_g else cap_g
-        b += COLOR_STEP
-        b = b if b <= cap_b else low_b
-        cap_b = int(cap_b * 0.7) if b == low_b else cap_b
-    return out
+    """Colours of residual layers: red and green fall at their own pace while blue climbs."""
+    channels = zip(_falling(255, 220, 3), _falling(150, 20, 2), _climbing(90), strict=False)
+    return [_hex(*color) for color in islice(channels, n)]
+
+
+def ramp_place(rank: F.Column) -> F.Column:
+    """The place in the palette table of a rank: after ``RAMP_START`` colours the ramps repeat."""
+    repeated = RAMP_START + 1 + (rank - RAMP_START - 1) % RAMP_PERIOD
+    return F.when(rank <= RAMP_START, rank).otherwise(repeated).cast("int")
 
 
 def palette_table(spark: SparkSession) -> DataFrame:
-    """(palette, rank, color) for every palette and rank 1..MAX_RANK (a few thousand rows)."""
-    rows = []
-    for name in PALETTE_ORDER:
-        if name == "yearly":
-            colors = yellow_ramp(MAX_RANK)
-        elif name == "residual":
-            colors = red_ramp(MAX_RANK)
-        else:
-            colors = [FIXED_COLORS[name]] * MAX_RANK
-        rows += [(name, i + 1, c) for i, c in enumerate(colors)]
-    rows += [("default", i + 1, DEFAULT_COLOR) for i in range(MAX_RANK)]
-    schema = "palette string, rank int, color string"
-    return spark.createDataFrame(rows, schema)
+    """(palette, place, color) of the two ramps; a few hundred rows."""
+    ramps = {"yearly": yellow_ramp, "residual": red_ramp}
+    rows = [(name, i, color) for name, ramp in ramps.items()
+            for i, color in enumerate(ramp(RAMP_START + RAMP_PERIOD), 1)]
+    return spark.createDataFrame(rows, "palette string, place int, color string")
 
 
 def palette_of(layer: F.Column) -> F.Column:
@@ -114,9 +108,10 @@ def distinct_classes(encoded: DataFrame, year: F.Column) -> DataFrame:
 def class_legend(classes: DataFrame) -> DataFrame:
     """Legend entries of ranked classes: palette colour by rank, label, alpha."""
     spark = classes.sparkSession
-    pal = palette_table(spark)
-    with_pal = classes.withColumn("palette", palette_of(F.col("layer")))
-    joined = with_pal.join(F.broadcast(pal), ["palette", "rank"], "left")
+    fixed = F.create_map(*[F.lit(x) for pair in {**FIXED_COLORS, "default": DEFAULT_COLOR}.items() for x in pair])
+    with_pal = classes.withColumn("palette", palette_of(F.col("layer"))).withColumn("place", ramp_place(F.col("rank")))
+    joined = with_pal.join(F.broadcast(palette_table(spark)), ["palette", "place"], "left").withColumn(
+        "color", F.coalesce("color", F.try_element_at(fixed, F.col("palette"))))
     florestal = (F.col("class_number") == NATIVE_VEGETATION_CODE) & F.col("target").isin(*FORESTED_LABEL_TARGETS)
     name = F.when(florestal, F.concat(F.col("class_name"), F.lit(" florestal"))).otherwise(F.col("class_name"))
     label = F.trim(F.concat(F.col("class_number").cast("string"), F.lit(" "), name))
@@ -129,7 +124,7 @@ def class_legend(classes: DataFrame) -> DataFrame:
 def merge_legends(legend: DataFrame, roles: DataFrame) -> DataFrame:
     """Per target: 'biome' (all codes but 200) and 'marco' (91, 100, 200) legends.
 
-    Per code the entry of the highest-priority layer wins, ties by layer name.
+    Per code the entry of the highest-priority layer wins, ties by layer name, then label.
     """
     ranked = legend.join(F.broadcast(roles.select("target", "layer", "priority")), ["target", "layer"], "inner")
     products = ranked.withColumn(
@@ -139,7 +134,7 @@ def merge_legends(legend: DataFrame, roles: DataFrame) -> DataFrame:
             F.when(F.col("value").isin(*MARCO_CODES), F.lit("marco")),
         ))),
     )
-    w = Window.partitionBy("target", "product", "value").orderBy(F.col("priority").desc(), F.col("layer"))
+    w = Window.partitionBy("target", "product", "value").orderBy(F.col("priority").desc(), "layer", "label")
     return products.withColumn("n", F.row_number().over(w)).filter(F.col("n") == 1).select(
         "target", "product", "value", "label", "color", "alpha"
     )
@@ -164,7 +159,7 @@ def national_legends(legend: DataFrame, roles: DataFrame, year: int) -> DataFram
         F.when((F.col("product") == "br") & (F.col("value") == NATIVE_VEGETATION_CODE), F.lit(BR_NATIVE_LABEL))
         .otherwise(F.col("label")),
     )
-    w = Window.partitionBy("product", "value").orderBy("target_order", "priority", "layer")
+    w = Window.partitionBy("product", "value").orderBy("target_order", "priority", "layer", "label")
     first = products.withColumn("n", F.row_number().over(w)).filter(F.col("n") == 1)
     names = F.explode(F.array(F.col("product"), F.concat(F.col("product"), F.lit(f"_{year}"))))
     return first.select(names.alias("name"), "product", "value", "label", "color", "alpha")

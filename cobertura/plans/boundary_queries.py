@@ -203,16 +203,21 @@ def published_tables(boundaries: DataFrame, fix_names: bool = True) -> DataFrame
 
 def export_boundary_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write name and geometry (and codibge for municipalities) per biome and kind; count rows."""
-    tables = published_tables(Inputs(spark, root).boundaries)
-    path = run_folder(spark, "boundary") + "/tables"
-    sinks.write_outputs(tables, path, ["biome", "kind"])
-    schema = T.StructType([
-        T.StructField("name", T.StringType()), T.StructField("codibge", T.StringType()),
-        T.StructField("geom", T.BinaryType()), T.StructField("biome", T.StringType()),
-        T.StructField("kind", T.StringType()),
-    ])
-    back = sinks.read_outputs(spark, path, schema)
-    return back.groupBy("biome", "kind").agg(F.count(F.lit(1)).alias("rows"))
+    return export_boundary_tables_to(Inputs(spark, root).boundaries, run_folder(spark, "boundary") + "/tables")
+
+
+def export_boundary_tables_to(boundaries: DataFrame, path: str) -> DataFrame:
+    """Write the tables below ``path``; only municipality tables have a ``codibge`` column."""
+    spark, tables = boundaries.sparkSession, published_tables(boundaries)
+    is_municipality = F.col("kind") == "municipality"
+    counts = []
+    for folder, rows in (("municipality", tables.filter(is_municipality)),
+                         ("other", tables.filter(~is_municipality).drop("codibge"))):
+        sinks.write_outputs(rows, f"{path}/{folder}", ["biome", "kind"])
+        last = [rows.schema[c] for c in ("biome", "kind")]
+        schema = T.StructType([f for f in rows.schema.fields if f.name not in ("biome", "kind")] + last)
+        counts.append(sinks.read_outputs(spark, f"{path}/{folder}", schema).groupBy("biome", "kind").agg(F.count(F.lit(1)).alias("rows")))
+    return counts[0].unionByName(counts[1])
 
 
 def publish_table(spark: SparkSession, root: str) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 def write_outputs(df: DataFrame, path: str, by: list[str], max_records_per_file: int | None = None) -> None:
     """Write ``df`` under ``path``, one partition folder per distinct ``by`` value.
 
-    There is no shuffle: each task sorts its rows by ``by`` and writes one file
-    per output it holds, so a very large output is written by many tasks in
-    parallel instead of one. ``max_records_per_file`` bounds the size of a file.
+    Rows are rebalanced by output first: small outputs come to one task and one
+    file, and a very large output is split over many tasks, so the number of
+    files follows the data. ``max_records_per_file`` bounds the size of a file.
     """
     writer = (
-        df.sortWithinPartitions(*by)
+        df.hint("rebalance", *by).sortWithinPartitions(*by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

@@ -1,19 +1,31 @@
 from cobertura.operators import legends as L
 
 
-def test_yellow_ramp_start_and_wrap():
-    colors = L.yellow_ramp(16)
-    assert colors[:3] == ["#ffc300", "#ffc30f", "#ffc31e"]
-    assert colors[3] == "#ffc82d"
-    assert colors[12] == "#ffd7b4" and colors[13] == "#ffd700"
+YELLOW = "ffc300 ffc30f ffc31e ffc82d ffc83c ffc84b ffcd5a ffcd69 ffcd78 ffd287 ffd296 ffd2a5 ffd7b4 ffd700"
+RED = "ff9600 ff960f ff871e f0872d f0783c f0784b e1695a e16900 e15a0f ff5a1e ff4b2d ff4b3c f03c00"
 
 
-def test_red_ramp_start():
-    colors = L.red_ramp(4)
-    assert colors[0] == "#ff9600"
-    assert colors[1] == "#ff960f"
-    assert colors[2] == "#ff871e"
-    assert colors[3] == "#f0872d"
+def test_ramps_start_with_the_published_colours():
+    assert L.yellow_ramp(14) == [f"#{c}" for c in YELLOW.split()]
+    assert L.red_ramp(13) == [f"#{c}" for c in RED.split()]
+
+
+def test_every_class_of_a_crowded_layer_has_its_colour(spark):
+    rows = [("cerrado", layer, 10, f"d{i}", i) for layer in ("yearly_x", "residual_x", "cloud_x") for i in range(1, 1001)]
+    classes = spark.createDataFrame(rows, "target string, layer string, class_number short, class_name string, rank int")
+    found = {(r["layer"], r["label"]): r["color"] for r in L.class_legend(classes).collect()}
+    for layer, colors in (("yearly_x", L.yellow_ramp(1000)), ("residual_x", L.red_ramp(1000)), ("cloud_x", ["#37fef4"] * 1000)):
+        assert [found[(layer, f"10 d{i}")] for i in range(1, 1001)] == colors
+
+
+def test_merged_legend_settles_ties_within_a_layer(spark):
+    entries = [("caatinga", "yearly_deforestation", 13, label, color, 255) for label, color in
+               (("13 d2013", "#000002"), ("13 D2013", "#000001"))]
+    roles = spark.createDataFrame([("caatinga", "yearly_deforestation", 5)], "target string, layer string, priority int")
+    for order in (entries, entries[::-1]):
+        legend = spark.createDataFrame(order, "target string, layer string, value short, label string, color string, alpha short")
+        assert L.merge_legends(legend, roles).first()["label"] == "13 D2013"
+        assert L.national_legends(legend, roles, 2024).first()["label"] == "13 D2013"
 
 
 def test_palette_choice_and_labels(spark):
