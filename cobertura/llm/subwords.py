@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import regex
@@ -18,7 +19,7 @@ import regex
 VOCABULARY_FILE = "word_bpe_49k.json"
 # A stop or comma between a letter and white space is always a piece of its own.
 _LONE_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
-_MAX_CACHED_WORDS = 600_000
+_MAX_CACHED_WORDS = 500_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -50,7 +51,7 @@ class WordEncoder:
         for char in map(chr, samples):
             spelled = level.pre_tokenize_str(char)[0][0]
             self._spelling.update(zip(char.encode(), spelled, strict=True))
-        self._pieces: dict[str, list[int]] = {}
+        self._pieces: dict[str, bytes] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -61,24 +62,25 @@ class WordEncoder:
         self._lengths = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _encode_word(self, word: bytes) -> list[int]:
+    def _encode_word(self, word: bytes) -> bytes:
+        """The ids of a word as 4-byte integers."""
         if word.isalpha():  # letters of ASCII only: one piece
             pieces = [word.decode().lower()]
         else:
             text = word.decode("utf-8", "replace")
             if self._marker.search(word):
-                return self._tokenizer.encode(text, add_special_tokens=False).ids
+                return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
             text = text.lower() if word.isascii() else self._normalize(text)
             pieces = [match[0] for match in self._pattern.finditer(text)]
-        ids: list[int] = []
+        found = []
         for piece in pieces:
             known = self._pieces.get(piece)
             if known is None:
                 spelled = piece if piece.isascii() and piece.isprintable() else \
                     piece.encode().decode("latin-1").translate(self._spelling)
-                known = self._pieces[piece] = [t.id for t in self._merge(spelled)]
-            ids += known
-        return ids
+                known = self._pieces[piece] = array("I", [t.id for t in self._merge(spelled)]).tobytes()
+            found.append(known)
+        return found[0] if len(found) == 1 else b"".join(found)
 
     def _words(self, text: str | None) -> list[bytes]:
         data = (text or "").encode("utf-8", "replace")
@@ -87,13 +89,12 @@ class WordEncoder:
 
     def _learn(self, words: set[bytes]) -> None:
         encoded = [self._encode_word(word) for word in words]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         first = len(self._index)
         self._index.update(zip(words, range(first, first + len(words)), strict=True))
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
         self._lengths = np.append(self._lengths, lengths)
-        ids = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-        self._ids = np.append(self._ids, ids)
+        self._ids = np.append(self._ids, np.frombuffer(b"".join(encoded), np.uint32))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (null: none) one after another, and each text's id count."""
@@ -126,7 +127,7 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def text_chunks(texts: list[str | None], max_chars: int = 8_000_000):
+def text_chunks(texts: list[str | None], max_chars: int = 3_000_000):
     """Cut a list of texts into (start, end) runs of about ``max_chars`` characters."""
     start = size = 0
     for i, text in enumerate(texts):
