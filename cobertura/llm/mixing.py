@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cobertura.llm.tables import stored
@@ -20,12 +24,33 @@ TEMPER = 0.85
 #: Rare cells with so much of the weighted tokens at most may exceed probability one.
 ALWAYS_TAKEN_SHARE = 0.02
 OTHER = "other"
+# A task hands on its word counts when it holds more of them than this.
+_MAX_COUNTED_WORDS = 500_000
 _DIMENSIONS = ("source", "lang", "topic")
 
 
-def _words(text: Column) -> Column:
-    trimmed = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(F.lower(trimmed), r"[\x20\x09-\x0D]+"))
+def _words(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode().split()
+
+
+def _count_texts_with_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a language hold each longer word, summed within the task."""
+    counts: defaultdict[str | None, Counter] = defaultdict(Counter)
+
+    def rows() -> pa.RecordBatch:
+        found = [(lang, word, n) for lang, words in counts.items() for key, n in words.items()
+                 if len(word := key.decode()) >= TOPIC_WORD_LETTERS and word.isalpha()]
+        counts.clear()
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)],
+                                          ["lang", "word", "n"])
+
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+            counts[lang].update(set(_words(text.as_py())))
+        if sum(map(len, counts.values())) > _MAX_COUNTED_WORDS:
+            yield rows()
+    yield rows()
 
 
 def topic_words(docs: DataFrame, topics: int = TOPICS) -> list[str]:
@@ -33,10 +58,11 @@ def topic_words(docs: DataFrame, topics: int = TOPICS) -> list[str]:
 
     Languages take turns, so that each has topics of its own.
     """
-    long_words = F.filter(_words(F.col("text")), lambda w: F.length(w) >= TOPIC_WORD_LETTERS)
-    counts = docs.select("lang", F.explode(F.array_distinct(long_words)).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("texts"))
-    named = (counts.filter(F.col("word").rlike(r"^\p{L}+$")).join(sizes, counts["lang"].eqNullSafe(sizes["lang"]))
+    texts = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    counts = (texts.mapInArrow(_count_texts_with_word, "lang string, word string, n long")
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    sizes = texts.groupBy("lang").agg(F.count("*").alias("texts"))
+    named = (counts.join(sizes, counts["lang"].eqNullSafe(sizes["lang"]))
              .filter(F.col("n") <= COMMON_WORD_SHARE * F.col("texts")).select(counts["lang"], "word", "n"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     first = named.withColumn("turn", turn).filter(F.col("turn") <= topics)
@@ -44,14 +70,22 @@ def topic_words(docs: DataFrame, topics: int = TOPICS) -> list[str]:
     return [row.word for row in best.orderBy("turn", F.desc("n"), "word").limit(topics).collect()]
 
 
-def topic_of(words: Column, names: list[str]) -> Column:
-    """The topic word that a text uses most, the first by name among equals, or ``other``."""
-    if not names:
-        return F.lit(OTHER)
-    used = F.filter(words, lambda w: w.isin(names))
-    ranked = F.transform(F.array_sort(F.array_distinct(used)), lambda name: F.struct(
-        (-F.size(F.filter(used, lambda w: w == name))).alias("n"), name.alias("name")))
-    return F.coalesce(F.array_min(ranked)["name"], F.lit(OTHER))
+def _topic_and_size(names: list[str]):
+    """A function of texts: the topic word that each uses most (the first by name among
+    equals, or ``other``), and its number of words."""
+    topics = {name.encode(): name for name in names}
+
+    @F.arrow_udf("struct<topic:string,n_tokens:bigint>")
+    def describe(texts: pa.Array) -> pa.Array:
+        found, sizes = [], []
+        for text in texts:
+            words = _words(text.as_py())
+            used = Counter(filter(topics.__contains__, words))
+            found.append(topics[min(used, key=lambda w: (-used[w], w))] if used else OTHER)
+            sizes.append(len(words))
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(sizes, pa.int64())], ["topic", "n_tokens"])
+
+    return describe
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
@@ -100,12 +134,11 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     category ``none``, texts without words have no tokens but are sampled like others,
     and repeated rows share their fate. An empty table gives no rows.
     """
-    names = topic_words(docs)
-    words = _words(F.col("text"))
+    describe = _topic_and_size(topic_words(docs))
     raw = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("none")).alias(c) for c in ("source", "lang")],
-        topic_of(words, names).alias("topic"), F.size(words).cast("long").alias("n_tokens"))
+        describe(F.col("text").cast("string")).alias("content")).select("document", "source", "lang", "content.*")
     cells = stored(raw.groupBy(*_DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "mixing-cells")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     goals: dict[str, dict[str, float]] = {}
