@@ -35,6 +35,21 @@ def test_export_layers_counts_and_overwrite(spark, small_root):
     assert os.path.isdir(folder.replace("file:", "") + "/layers")
 
 
+def test_split_outputs_keep_empty_and_null_classes_apart(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from cobertura.session import run_folder
+
+    classes = [None, "", "_", "a/b"]
+    # Class names made up for this test, on one real feature row.
+    row = spark.read.parquet(f"{small_root}/features.parquet").limit(1).withColumn("layer", F.lit("cloud_biome"))
+    made = row.drop("class_name").crossJoin(spark.createDataFrame([(c,) for c in classes], "class_name string"))
+    made = made.unionByName(made.filter("class_name = ''"))
+    counts = vector_queries.export_split_to(made, run_folder(spark, "test")).collect()
+    assert {r["class_name"]: r["rows"] for r in counts} == {None: 1, "": 2, "_": 1, "a/b": 1}
+    assert len(counts) == len(classes)
+
+
 def test_export_bundle_rows_match_release(spark, small_root):
     release = vector_queries.routed_release(spark, small_root)
     counts = {(r["bundle"], r["out_layer"]): r["rows"] for r in vector_queries.export_bundle(spark, small_root).collect()}
