@@ -1,7 +1,7 @@
 """Writers for published outputs: partitioned Parquet folders that replace what
 they name and leave every other output alone.
 
-Each output (a layer, a bundle layer, a class split) is one partition folder of
+Each output (a layer, a bundle, a class split) is one partition folder of
 one dataset, written with dynamic partition overwrite: rewriting an output
 replaces it, never appends, and outputs not in the new data stay as they were.
 Read-backs pass the schema so that partition values such as ``2019`` stay text.
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_outputs(df: DataFrame, path: str, by: list[str], max_records_per_file: int | None = None) -> None:
+def write_outputs(df: DataFrame, path: str, by: list[str], max_records_per_file: int | None = None,
+                  parts: tuple[str, ...] = ()) -> None:
     """Write ``df`` under ``path``, one partition folder per distinct ``by`` value.
 
     Rows are rebalanced by output first: small outputs come to one task and one
     file, and a very large output is split over many tasks, so the number of
     files follows the data. ``max_records_per_file`` bounds the size of a file.
+    Rows of one output are kept together by ``parts``, which are replaced as a whole.
     """
     writer = (
-        df.hint("rebalance", *by).sortWithinPartitions(*by)
+        df.hint("rebalance", *by, *parts).sortWithinPartitions(*by, *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

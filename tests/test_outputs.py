@@ -59,6 +59,18 @@ def test_export_bundle_rows_match_release(spark, small_root):
     assert all(r["bundle"] == r["out_layer"] for r in per_layer)
 
 
+def test_rewritten_bundle_keeps_no_old_layer(spark, small_root):
+    from cobertura.session import run_folder
+
+    release, folder = vector_queries.routed_release(spark, small_root), run_folder(spark, "test")
+    before = {(r["bundle"], r["out_layer"]) for r in vector_queries.export_bundle_to(release, folder).collect()}
+    bundle, layer = min(before)
+    assert len([b for b, _ in before if b == bundle]) > 1
+    only = release.filter((release["bundle"] == bundle) & (release["out_layer"] == layer))
+    after = {(r["bundle"], r["out_layer"]) for r in vector_queries.export_bundle_to(only, folder).collect()}
+    assert after == {(b, name) for b, name in before if b != bundle} | {(bundle, layer)}
+
+
 def test_release_fixes(spark, small_root):
     from pyspark.sql import functions as F
 
