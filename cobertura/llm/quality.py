@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobertura.llm.tables import stored
@@ -50,20 +47,25 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def _measures(text: str | None) -> dict:
-    """The figures of one text, a key of its content, and the words of each of its lines."""
+def _line_key(words: list[bytes]) -> int:
+    """A key of a line's lower-cased words."""
     import xxhash
 
+    return xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
+
+
+def _measures(text: str | None) -> dict:
+    """The figures of one text, a key of its content, and the words of each of its lines."""
     data = (text or "").encode("utf-8", "replace")
     words = data.split()
     full = [line for line in data.split(b"\n") if line.strip(WHITE_SPACE)]
     lines: dict[int, int] = {}
     for line in full:
         own = line.lower().split()
-        key = xxhash.xxh64_intdigest(b" ".join(own)) - (1 << 63)
+        key = _line_key(own)
         lines[key] = lines.get(key, 0) + len(own)
     return {
-        "content": xxhash.xxh64_intdigest(b" ".join(words).lower()) - (1 << 63),
+        "content": _line_key(data.lower().split()),
         "n_words": len(words),
         "word_chars": len(text or "") - (len(data) - len(data.translate(None, WHITE_SPACE))),
         "n_symbols": len(data) - len(data.translate(None, SYMBOLS)),
@@ -73,24 +75,70 @@ def _measures(text: str | None) -> dict:
     }
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    figures = ("content", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _measured(texts: Column) -> Column:
+    """The measures of each text as a struct."""
+    numbers = ("content", *_FIGURES)
     line_type = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            found = [_measures(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_pydict({
-                "row": pa.array(range(first, first + len(found)), pa.int64()),
-                "doc_id": batch.column("doc_id"), "host": batch.column("host"),
-                **{k: pa.array([x[k] for x in found], pa.int64()) for k in figures},
-                "lines": pa.array([x["lines"] for x in found], line_type)})
-            first += len(found)
+    @F.arrow_udf(f"struct<{', '.join(f'{k}: bigint' for k in numbers)}, lines: array<struct<line: bigint, words: bigint>>>")
+    def measure(texts: pa.Array) -> pa.Array:
+        found = [_measures(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays(
+            [*(pa.array([x[k] for x in found], pa.int64()) for k in numbers), pa.array([x["lines"] for x in found], line_type)],
+            [*numbers, "lines"])
+
+    return measure(texts)
 
-    schema = ("row long, doc_id long, host string, " + ", ".join(f"{k} long" for k in figures)
-              + ", lines array<struct<line: long, words: long>>")
-    return docs.mapInArrow(measure, schema)
+
+def _without_lines(texts: Column, lines: Column) -> Column:
+    """Each text without the lines whose keys are listed; null for a null text."""
+
+    @F.arrow_udf("string")
+    def remove(texts: pa.Array, lines: pa.Array) -> pa.Array:
+        found = []
+        for text, keys in zip(texts, lines, strict=True):
+            if text.is_valid:
+                gone = set(keys.as_py() or ())
+                found.append("\n".join(line for line in text.as_py().split("\n")
+                                       if _line_key(line.encode("utf-8", "replace").lower().split()) not in gone))
+            else:
+                found.append(None)
+        return pa.array(found, pa.string())
+
+    return remove(texts, lines)
+
+
+def judge_documents(docs: DataFrame, host: str = "source", common_share: float = COMMON_LINE_SHARE,
+                    common_documents: int = COMMON_LINE_DOCUMENTS, min_left: float = MIN_LEFT_SHARE) -> DataFrame:
+    """Every row of ``docs`` as a ``document`` struct, with its figures, verdict and clean text.
+
+    See ``apply_quality_rules`` for the rules and columns.
+    """
+    measured = stored(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        _measured(F.col("text").cast("string")).alias("measures")).select("row", "document", "host", "measures.*"), "text-measures")
+    lines = measured.select("row", "host", "content", F.inline("lines"))
+    hosts = measured.groupBy("host").agg(F.countDistinct("content").alias("texts"))
+    common = (lines.groupBy("host", "line").agg(F.countDistinct("content").alias("found"))
+              .filter(F.col("found") > common_documents)
+              .join(hosts, "host").filter(F.col("found") > common_share * F.col("texts")).select("host", "line"))
+    # Stored, so that its size is known and texts needn't be moved to join a short table.
+    removed = stored(lines.join(common, ["host", "line"]).groupBy("row").agg(
+        F.sum("words").alias("n_common_words"), F.collect_list("line").alias("common")), "common-lines")
+    left = F.col("n_words") - F.col("n_common_words")
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    text = F.col("document.text").cast("string")
+    return (measured.select("row", "document", *_FIGURES).join(removed, "row", "left")
+            .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~failed & (left >= MIN_WORDS) & (left >= min_left * F.col("n_words")))
+            .withColumn("cleaned", _without_lines(F.when(F.col("kept") & F.col("common").isNotNull(), text), F.col("common")))
+            .select("document", *_FIGURES, "n_common_words", "base_failed", "kept",
+                    F.when(F.col("kept"), F.coalesce("cleaned", text)).alias("text")))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", common_share: float = COMMON_LINE_SHARE,
@@ -107,27 +155,22 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", common_share: flo
     rejected.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, n_common_words (in removed lines) and kept. A null text has no words
-    and fails; rows without a host form a host; repeated rows are each judged. Other
-    columns are ignored, and an empty table gives no rows.
+    base_failed, n_common_words (in removed lines), kept, and text: what is left of a kept
+    document, null for others. A null text has no words and fails; rows without a host
+    form a host; repeated rows are each judged. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    measured = stored(_measured(docs.select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))), "text-measures")
-    lines = measured.select("row", "host", "content", F.inline("lines"))
-    hosts = measured.groupBy("host").agg(F.countDistinct("content").alias("texts"))
-    common = (lines.groupBy("host", "line").agg(F.countDistinct("content").alias("found"))
-              .filter(F.col("found") > common_documents)
-              .join(hosts, "host").filter(F.col("found") > common_share * F.col("texts")).select("host", "line"))
-    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_common_words"))
-    left = F.col("n_words") - F.col("n_common_words")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return (measured.drop("lines", "content", "host").join(removed, "row", "left").drop("row")
-            .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (left >= MIN_WORDS) & (left >= min_left * F.col("n_words"))))
+    used = docs.select("doc_id", "text", *({host} - {"doc_id", "text"}))
+    return judge_documents(used, host, common_share, common_documents, min_left).select(
+        F.col("document.doc_id").cast("long").alias("doc_id"), *_FIGURES, "n_common_words", "base_failed", "kept", "text")
+
+
+def remove_poor_text(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules, their text without common lines."""
+    return judge_documents(docs).filter("kept").select(
+        *[F.col("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def corpus_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality verdicts on the whole corpus, its sources taken as hosts."""
+    """Quality verdicts on the whole corpus and its clean texts, sources taken as hosts."""
     return apply_quality_rules(read_table(spark, root, "documents"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cobertura.llm.mixing import mix_documents
 from cobertura.llm.packing import pack_documents
 from cobertura.llm.personal_data import remove_personal_data
-from cobertura.llm.quality import apply_quality_rules
+from cobertura.llm.quality import remove_poor_text
 from cobertura.llm.simhash import near_duplicate_groups
 from cobertura.llm.tables import stored
 from cobertura.sources.tables import read_table
@@ -25,8 +25,8 @@ def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules. Rows with one doc_id stay if any of them passes."""
-    return _with_ids(docs, apply_quality_rules(docs).filter("kept"))
+    """Documents that pass the quality rules, without the lines that many of their source share."""
+    return remove_poor_text(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

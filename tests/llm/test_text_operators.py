@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cobertura.llm import html_text, languages, markov, mixing, packing, personal_data, quality, token_files
 from cobertura.llm.subwords import encoder, vocabulary_path
 
@@ -151,6 +152,19 @@ def test_quality_figures_and_common_lines(spark):
     assert quality.apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def test_kept_documents_lose_their_common_lines(spark):
+    notice = "Share this page with your friends"
+    rows = [(i, f"{notice}\n" + " ".join(f"w{i}x{k}" for k in range(20)) + f"\n\n {notice.upper()} \nend of {i}", "s", i)
+            for i in range(30)] + [(90, "too short", "s", 90), (91, None, "s", 91)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, extra int")
+    clean = {i: "\n".join(line for line in text.split("\n") if notice.lower() != line.strip().lower()) for i, text, _, _ in rows[:30]}
+    judged = {r.doc_id: r.text for r in quality.apply_quality_rules(docs).collect()}
+    assert judged == clean | {90: None, 91: None}
+    passed = corpus_pipeline.quality_rules(spark, docs, "")
+    assert passed.columns == docs.columns
+    assert {tuple(r) for r in passed.collect()} == {(i, text, "s", i) for i, text in clean.items()}
+
+
 def test_forward_pass_equals_plain_recursion(monkeypatch):
     monkeypatch.setattr(markov, "_SCORING_RUN", 7)
     rng = np.random.default_rng(0)
