@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobertura.llm.components import connected_components
 from cobertura.llm.tables import stored
 from cobertura.sources.tables import read_table
 
@@ -15,7 +16,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-#: A line is common if it is in over this share of a host's documents, and in over this many.
+#: A line is common if it is in over this share of a host's different texts, and in over this many.
 COMMON_LINE_SHARE = 0.05
 COMMON_LINE_DOCUMENTS = 20
 #: A document is depleted if common lines leave less than this share of its words.
@@ -24,6 +25,11 @@ MIN_LEFT_SHARE = 0.2
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
+#: Near copies are found by so many keys of a text, made from runs of so many words.
+COPY_KEYS = 4
+COPY_RUN_WORDS = 3
+_HASHINGS = np.random.default_rng(17).integers(0, 1 << 63, COPY_KEYS * 32, np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def repeated_words(words: list[bytes]) -> int:
     """How many words lie in a run of five words that the text holds twice or more."""
@@ -54,10 +60,33 @@ def _line_key(words: list[bytes]) -> int:
     return xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63)
 
 
+def copy_keys(words: list[bytes]) -> list[int]:
+    """Keys of a text, of which near copies are likely to share one.
+
+    Each key stands for 32 minima of differently hashed runs of three words. Two texts with
+    a share s of their runs in common have a given key in common with probability s ** 32:
+    often if few words differ, and practically never if they share half of their text.
+    """
+    import xxhash
+
+    if not words:
+        return []
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    n_runs = max(1, len(words) - COPY_RUN_WORDS + 1)
+    runs = np.zeros(n_runs, np.uint64)
+    for place, factor in enumerate(_PLACES[:min(COPY_RUN_WORDS, len(words))]):
+        runs += (hashes[place:place + n_runs] ^ hashes[place:place + n_runs] >> np.uint64(31)) * factor
+    runs ^= runs >> np.uint64(29)
+    least = np.full(_HASHINGS.size, np.iinfo(np.uint64).max, np.uint64)
+    for i in range(0, n_runs, 512):
+        np.minimum(least, (runs[i:i + 512, None] * _HASHINGS).min(axis=0), out=least)
+    return [xxhash.xxh64_intdigest(part.tobytes(), place) - (1 << 63) for place, part in enumerate(least.reshape(COPY_KEYS, -1))]
+
+
 def _measures(text: str | None) -> dict:
-    """The figures of one text, a key of its content, and the words of each of its lines."""
+    """The figures of one text, keys of its content and near copies, and the words of each of its lines."""
     data = (text or "").encode("utf-8", "replace")
-    words = data.split()
+    words, lowered = data.split(), data.lower().split()
     full = [line for line in data.split(b"\n") if line.strip(WHITE_SPACE)]
     lines: dict[int, int] = {}
     for line in full:
@@ -65,7 +94,8 @@ def _measures(text: str | None) -> dict:
         key = _line_key(own)
         lines[key] = lines.get(key, 0) + len(own)
     return {
-        "content": _line_key(data.lower().split()),
+        "content": _line_key(lowered),
+        "copy_keys": copy_keys(lowered),
         "n_words": len(words),
         "word_chars": len(text or "") - (len(data) - len(data.translate(None, WHITE_SPACE))),
         "n_symbols": len(data) - len(data.translate(None, SYMBOLS)),
@@ -83,12 +113,13 @@ def _measured(texts: Column) -> Column:
     numbers = ("content", *_FIGURES)
     line_type = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
 
-    @F.arrow_udf(f"struct<{', '.join(f'{k}: bigint' for k in numbers)}, lines: array<struct<line: bigint, words: bigint>>>")
+    @F.arrow_udf(f"struct<{', '.join(f'{k}: bigint' for k in numbers)}, copy_keys: array<bigint>, lines: array<struct<line: bigint, words: bigint>>>")
     def measure(texts: pa.Array) -> pa.Array:
         found = [_measures(text.as_py()) for text in texts]
         return pa.StructArray.from_arrays(
-            [*(pa.array([x[k] for x in found], pa.int64()) for k in numbers), pa.array([x["lines"] for x in found], line_type)],
-            [*numbers, "lines"])
+            [*(pa.array([x[k] for x in found], pa.int64()) for k in numbers),
+             pa.array([x["copy_keys"] for x in found], pa.list_(pa.int64())), pa.array([x["lines"] for x in found], line_type)],
+            [*numbers, "copy_keys", "lines"])
 
     return measure(texts)
 
@@ -122,8 +153,17 @@ def judge_documents(docs: DataFrame, host: str = "source", common_share: float =
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         _measured(F.col("text").cast("string")).alias("measures")).select("row", "document", "host", "measures.*"), "text-measures")
     lines = measured.select("row", "host", "content", F.inline("lines"))
-    hosts = measured.groupBy("host").agg(F.countDistinct("content").alias("texts"))
-    common = (lines.groupBy("host", "line").agg(F.countDistinct("content").alias("found"))
+    keys = stored(measured.select("content", F.explode("copy_keys").alias("key")).distinct(), "copy-keys")
+    first = keys.groupBy("key").agg(F.min("content").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
+    copies = connected_components(keys.join(first, "key").select(F.col("content").alias("a"), F.col("first").alias("b")))
+
+    def groups(rows: DataFrame) -> DataFrame:
+        """``rows`` with a group of near copies in place of their content, each once."""
+        return (rows.distinct().join(copies, F.col("content") == F.col("node"), "left")
+                .withColumn("group", F.coalesce("root", "content")).drop("content", "node", "root").distinct())
+
+    hosts = groups(measured.select("host", "content")).groupBy("host").agg(F.count("*").alias("texts"))
+    common = (groups(lines.select("host", "line", "content")).groupBy("host", "line").agg(F.count("*").alias("found"))
               .filter(F.col("found") > common_documents)
               .join(hosts, "host").filter(F.col("found") > common_share * F.col("texts")).select("host", "line"))
     # Stored, so that its size is known and texts needn't be moved to join a short table.
@@ -148,10 +188,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", common_share: flo
 
     A document fails at once with under 10 words, or with over 20 % of them in runs of
     five words that it repeats. Then lines are compared across documents: lower-cased,
-    with single spaces, each is counted once per host and distinct text, so that plain
-    copies of a document don't turn its own lines into boilerplate. Lines in over
-    ``common_share`` of the host's texts, and in over ``common_documents`` of them, are
-    removed; a document left with under 10 words, or under ``min_left`` of them, is
+    with single spaces, each is counted once per host and group of near copies, so
+    that copies of a document, changed or not, don't turn its own lines into boilerplate.
+    Lines in over ``common_share`` of the host's groups, and in over ``common_documents``
+    of them, are removed; a document left with under 10 words, or under ``min_left`` of them, is
     rejected.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

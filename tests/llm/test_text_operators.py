@@ -165,6 +165,14 @@ def test_kept_documents_lose_their_common_lines(spark):
     assert {tuple(r) for r in passed.collect()} == {(i, text, "s", i) for i, text in clean.items()}
 
 
+def test_near_copies_of_a_document_do_not_make_its_lines_common(spark):
+    lines = [" ".join(f"word{line}x{k}" for k in range(15)) for line in range(10)]
+    copies = [(i, "\n".join(lines).replace(f"word{i % 10}x{i // 10} ", f"changed{i} ")) for i in range(100)]
+    others = [(1000 + i, " ".join(f"other{i}x{k}" for k in range(30))) for i in range(30)]
+    docs = spark.createDataFrame([(*row, "s") for row in copies + others], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in quality.apply_quality_rules(docs).collect()} == dict(copies + others)
+
+
 def test_forward_pass_equals_plain_recursion(monkeypatch):
     monkeypatch.setattr(markov, "_SCORING_RUN", 7)
     rng = np.random.default_rng(0)
