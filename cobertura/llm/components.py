@@ -38,3 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
                 F.struct(F.col("u"), F.col("low").alias("v")),
                 F.struct(F.col("v").alias("u"), F.col("low").alias("v")),
             )).alias("link")).select("link.*").filter("u != v").distinct(), "links")
+
+
+def groups_by_key(keys: DataFrame) -> DataFrame:
+    """The component of every node that shares a key with another, from rows (node, key): rows (node, root)."""
+    keys = stored(keys.distinct(), "keys")
+    first = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("nodes")).filter("nodes > 1")
+    return connected_components(keys.join(first, "key").select(F.col("node").alias("a"), F.col("first").alias("b")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cobertura.llm.components import groups_by_key
 from cobertura.llm.tables import stored
 from cobertura.sources.tables import read_table
 
@@ -25,6 +26,9 @@ MIN_TERM_CHARS = 4
 MIN_DOCUMENTS = 3
 #: Share of an entity's information that a term may give away.
 MAX_DISCLOSURE = 0.8
+#: Near copies are found by so many keys of a text, each of its so many lowest hashes of three words.
+COPY_KEYS = 4
+COPY_KEY_HASHES = 12
 
 
 def _digits(value: Column) -> Column:
@@ -79,14 +83,32 @@ def base_spans(text: Column) -> Column:
     return F.concat(*[_spans(text, F.lit(pattern), kind, lambda v, k=kind: _valid(k, v)) for kind, pattern in KINDS.items()])
 
 
+def _copy_keys(text: Column) -> Column:
+    """Keys of a text, of which near copies are likely to share one."""
+
+    def once(value: Column, use) -> Column:
+        # A lambda's argument is computed once, not again for each element.
+        return F.transform(F.array(value), use)[0]
+
+    def key(runs: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.slice(F.sort_array(F.transform(runs, lambda run: F.xxhash64(run, number))), 1, COPY_KEY_HASHES))
+
+    def keys(runs: Column) -> Column:
+        return F.transform(F.array(*map(F.lit, range(COPY_KEYS))), lambda number: key(runs, number))
+
+    runs = once(F.split(F.lower(F.trim(text)), r"[\x20\x09-\x0D]+"), lambda words: F.transform(
+        words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))))
+    return once(runs, keys)
+
+
 def revealing_terms(mentioned: DataFrame, docs: DataFrame) -> DataFrame:
     """Terms (row, term) that reveal an entity of their own document.
 
     ``mentioned`` has the row, text and spans of documents with entities. A term near an
     entity gives away PMI(term, entity) / IC(entity) of it, from document counts over
     ``docs``: 1 if it never occurs without the entity, about 0 if it is unrelated. Only
-    pairs seen in several documents count, and documents that start or end alike count
-    once, so that copies of a text are no evidence.
+    pairs seen in several documents count. Near copies are one document in every count, so
+    that they are neither evidence nor hide it.
     """
     text, words = F.col("text"), lambda value: F.split(value, r"[\x20\x09-\x0D]+")
     entity = F.when(F.col("span.kind") == "email", F.lower("span.value")).otherwise(_digits(F.col("span.value")))
@@ -97,20 +119,28 @@ def revealing_terms(mentioned: DataFrame, docs: DataFrame) -> DataFrame:
     near = F.concat(F.slice(words(before), 2, CONTEXT_CHARS), F.reverse(F.slice(F.reverse(words(after)), 2, CONTEXT_CHARS)))
     near = F.transform(near, lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
     terms = F.array_distinct(F.filter(near, lambda w: w.rlike(r"^[\p{L}'-]+$") & (F.length(w) >= MIN_TERM_CHARS)))
-    all_words = words(F.trim(text))
-    mentions = mentioned.select("row", "text", F.explode("spans").alias("span")).select(
-        "row", entity.alias("entity"), terms.alias("terms"), F.xxhash64(F.slice(all_words, 1, 3)).alias("opening"),
-        F.xxhash64(F.slice(F.reverse(all_words), 1, 3)).alias("ending"))
-    different = F.least(F.countDistinct("opening"), F.countDistinct("ending"))
+    docs = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("content", F.xxhash64("text"))
+    copies = groups_by_key(docs.select(F.col("content").alias("node"), F.explode(_copy_keys(text)).alias("key")))
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        """``rows`` with the group of near copies that their content belongs to."""
+        return rows.join(copies, F.col("content") == F.col("node"), "left").withColumn(
+            "group", F.coalesce("root", "content")).drop("content", "node", "root")
+
+    mentions = stored(grouped(mentioned.select("row", "text", F.explode("spans").alias("span")).select(
+        "row", entity.alias("entity"), terms.alias("terms"), F.xxhash64("text").alias("content"))), "mentions")
+    different = F.countDistinct("group")
     entities = mentions.groupBy("entity").agg(different.alias("entity_docs")).filter(F.col("entity_docs") >= MIN_DOCUMENTS)
     near_terms = mentions.join(entities, "entity").withColumn("term", F.explode("terms")).drop("terms")
     pairs = stored(near_terms.groupBy("entity", "term", "entity_docs").agg(different.alias("together"))
                    .filter(F.col("together") >= MIN_DOCUMENTS), "term-pairs")
     if pairs.isEmpty():
         return mentioned.select("row", F.lit("").alias("term")).limit(0)
-    n_docs = docs.count()
-    lowered = F.transform(words(F.coalesce("text", F.lit(""))), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
-    counts = docs.select(F.explode(F.array_distinct(lowered)).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
+    n_docs = grouped(docs.select("content").distinct()).select("group").distinct().count()
+    lowered = F.transform(words(text), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
+    found = docs.select("content", F.explode(F.array_distinct(lowered)).alias("term")).join(
+        pairs.select("term").distinct(), "term", "left_semi")
+    counts = grouped(found.distinct()).groupBy("term").agg(different.alias("term_docs"))
     shared = F.log(n_docs * F.col("together") / (F.col("entity_docs") * F.greatest("term_docs", "together")))
     revealing = pairs.join(counts, "term").filter(shared >= MAX_DISCLOSURE * F.log(n_docs / F.col("entity_docs")))
     return near_terms.join(revealing.select("entity", "term"), ["entity", "term"]).select("row", "term").distinct()

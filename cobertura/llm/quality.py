@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobertura.llm.components import connected_components
+from cobertura.llm.components import groups_by_key
 from cobertura.llm.tables import stored
 from cobertura.sources.tables import read_table
 
@@ -153,9 +153,7 @@ def judge_documents(docs: DataFrame, host: str = "source", common_share: float =
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         _measured(F.col("text").cast("string")).alias("measures")).select("row", "document", "host", "measures.*"), "text-measures")
     lines = measured.select("row", "host", "content", F.inline("lines"))
-    keys = stored(measured.select("content", F.explode("copy_keys").alias("key")).distinct(), "copy-keys")
-    first = keys.groupBy("key").agg(F.min("content").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
-    copies = connected_components(keys.join(first, "key").select(F.col("content").alias("a"), F.col("first").alias("b")))
+    copies = groups_by_key(measured.select(F.col("content").alias("node"), F.explode("copy_keys").alias("key")))
 
     def groups(rows: DataFrame) -> DataFrame:
         """``rows`` with a group of near copies in place of their content, each once."""

@@ -128,6 +128,18 @@ def test_terms_that_reveal_an_entity_are_removed_but_not_in_copies(spark):
     assert "quixotry" in texts[100] and "<email>" in texts[100]
 
 
+def test_terms_are_found_in_copied_documents_with_a_common_footer(spark):
+    # The texts and the address are made up for the test.
+    def filler(i):
+        return " ".join(f"w{i}x{k}" for k in range(25))
+
+    near = [(i, f"{filler(i)} then zorblat of x.y@site.com is known {filler(-i - 1)} all rights reserved") for i in range(5)]
+    other = [(100 + i, f"{filler(100 + i)} then it is known all rights reserved") for i in range(100)]
+    docs = spark.createDataFrame(near * 20 + other, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal_data.remove_personal_data(docs).collect()}
+    assert all("zorblat" not in texts[i] and "known" in texts[i] for i in range(5))
+
+
 def test_quality_figures_and_common_lines(spark):
     def figures(text):
         text = text or ""
