@@ -36,12 +36,17 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
          "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = {"ul", "ol", "dl", "table", "select", "div", "section", "article", "main", "body", "td", "th", "li", "blockquote"}
 _MAIN = {"article", "main"}
+# These hold the article, whatever their names say about the layout.
+_NEVER_ASIDE = {"html", "body"} | _MAIN
 # Parts of a page that are never its article, by element and by words in class, id or role.
-_ASIDE_ELEMENTS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"} | _RAW
+_ASIDE_ELEMENTS = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu"} | _RAW
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|"
     r"newsletter|subscribe|signup|login|search|nav\w*|menu|breadcrumbs?|sidebar|widget|complementary|footer|copyright|"
     r"share|sharing|social|related|recommended|comments?|replies|respond|disqus|masthead|contentinfo)(?:$|[\s_-])", re.I)
+_COMMENT = re.compile(r"(?:^|[\s_-])comment(?:$|[\s_-])", re.I)
+# Within a part left out by name an article is still read; within one left out by its element nothing is.
+_BY_NAME, _BY_ELEMENT = 1, 2
 
 
 @dataclass
@@ -64,12 +69,13 @@ class Place:
 def read_page(source: str | None) -> tuple[Place, list[tuple[str, bool, str]]]:
     """The page as a tree, and its blocks of text as (path, whether in an article, text).
 
-    Menus, forms, adverts and the like are left out by element and name. Neighbours with
+    Menus, forms, adverts and the like are left out by element and name, but not an article
+    within a form or an element with such a name, unless it is a reader's comment. Neighbours with
     the same label are one place, so that a run of paragraphs is one slot of a template.
     """
     source = source or ""
     root = Place("page")
-    stack = [("", root, "", False, False)]  # tag, place, path, skipped, in an article
+    stack = [("", root, "", 0, False)]  # tag, place, path, skipped, in an article
     blocks, parts = [], []
 
     def flush() -> None:
@@ -119,7 +125,12 @@ def read_page(source: str | None) -> tuple[Place, list[tuple[str, bool, str]]]:
                 if stack[i][0] in _CONTAINERS:
                     break
         _, place, path, skipped, main = stack[-1]
-        skipped = skipped or tag in _ASIDE_ELEMENTS or (tag == "header" and not main) or bool(names and _ASIDE_NAMES.search(names))
+        if tag in _ASIDE_ELEMENTS or (tag == "header" and not main):
+            skipped = _BY_ELEMENT
+        elif skipped != _BY_ELEMENT and tag in _NEVER_ASIDE:
+            skipped = _BY_ELEMENT if skipped and _COMMENT.search(names) else 0
+        elif not skipped and (tag == "form" or (names and _ASIDE_NAMES.search(names))):
+            skipped = _BY_NAME
         if tag not in _INLINE and not skipped:
             label = f"{tag}.{names}" if names else tag
             if not place.inside or place.inside[-1].label != label:

@@ -244,6 +244,18 @@ def test_main_text_leaves_out_asides_and_repeated_template_text(spark):
     assert (found[90], found[91], found[92]) == ("", "plain < text", "Only this")
 
 
+@pytest.mark.parametrize("page", [
+    "<html class=social><body class='right-sidebar'><div>Body text</div></body>",
+    "<body><article class='post comments-open'><p>Body text</article>",
+    "<body><main><div class='with sidebar'><article>Body text<p class=share>Tell all</p></article></div></main>",
+    "<body><form id=page><div class=search-layout><main>Body text</main></div></form>",
+    "<body><article>Body text</article><section id=comments><article class=comment>First!</article></section>",
+    "<body><p>Body text</p><form>Your name</form><aside><article>Another</article></aside>",
+])
+def test_layout_names_do_not_hide_the_article(page):
+    assert html_text.main_text(page, set()) == "Body text"
+
+
 def test_pages_that_copy_each_other_keep_their_text(spark):
     pages = spark.createDataFrame([(i, "http://h.example/", "<p>The same article</p>") for i in range(9)],
                                   "page_id long, url string, html string")
