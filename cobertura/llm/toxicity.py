@@ -25,6 +25,7 @@ STEPS = 480
 BATCH_DOCUMENTS = 64
 TOXIC_SHARE = 0.4
 LEARNING_RATE = 2.0
+BIAS_RATE = 2.0
 #: Every average counts so many neutral sub-words more, which holds back judgement on a few words.
 NEUTRAL_SUBWORDS = 60
 _CACHED_WORDS = 500_000
@@ -122,7 +123,7 @@ def train_weights(documents: list[list[str]], toxic: np.ndarray) -> tuple[np.nda
             gradient = np.stack([np.bincount(subwords, column, BUCKETS) for column in spread.T], axis=1)
             seen += (gradient ** 2).mean(axis=1)
             softmax -= 0.01 * average.T @ slope / len(chosen)
-            bias -= 0.05 * slope.mean(axis=0)
+            bias -= BIAS_RATE * slope.mean(axis=0)
             vectors -= (LEARNING_RATE * gradient / np.sqrt(seen)[:, None]).astype(np.float32)
     return (vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0])
 

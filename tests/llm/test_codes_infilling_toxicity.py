@@ -122,7 +122,8 @@ def _toxicity_rows(n, insults, seed):
     syllables = ["ta", "ren", "lo", "mi", "ster", "wa", "on", "ble", "qui", "da"]
     rows = []
     for i in range(n):
-        words = ["".join(rng.choice(syllables, 3)) for _ in range(rng.integers(20, 120))]
+        picked = rng.integers(0, len(syllables), (rng.integers(20, 120), 3)).tolist()
+        words = ["".join(syllables[s] for s in word) for word in picked]
         if i % 4 == 0:
             words[rng.integers(0, 20)] = str(rng.choice(insults))
             words[rng.integers(0, 20)] = str(rng.choice(insults))
@@ -132,7 +133,7 @@ def _toxicity_rows(n, insults, seed):
 
 def test_toxicity_of_unseen_texts_and_misspellings(spark):
     schema = "doc_id long, text string, toxic int, score string"
-    known = spark.createDataFrame(_toxicity_rows(1200, ["vexgrump", "zorkhead", "fuddlepig"], 1), schema)
+    known = spark.createDataFrame(_toxicity_rows(5000, ["vexgrump", "zorkhead", "fuddlepig"], 1), schema)
     model = toxicity.learn_toxicity(known.drop("toxic"), known.select("doc_id", "toxic"))
     for insults in (["vexgrump", "zorkhead", "fuddlepig"], ["vexgrumpf", "zorkheadz", "xfuddlepig"]):
         rows = _toxicity_rows(300, insults, 2)
