@@ -99,8 +99,7 @@ def train_weights(documents: list[list[str]], toxic: np.ndarray) -> tuple[np.nda
     softmax = np.tile([-1.0, 1.0], (DIMENSIONS, 1)) / np.sqrt(DIMENSIONS)
     bias, seen = np.zeros(2), np.full(BUCKETS, 1e-10)
     weight = np.where(label == 1, TOXIC_SHARE / share, (1 - TOXIC_SHARE) / (1 - share))
-    passes = -(-STEPS * BATCH_DOCUMENTS // len(label))
-    for _ in range(passes):
+    for _ in range(-(-STEPS // -(-len(label) // BATCH_DOCUMENTS))):
         order = rng.permutation(len(label))
         for chosen in np.split(order, range(BATCH_DOCUMENTS, len(order), BATCH_DOCUMENTS)):
             sizes = np.array([len(words.documents[i]) for i in chosen])
