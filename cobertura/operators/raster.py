@@ -366,7 +366,7 @@ def fire_recent_expr(v: Column, year: int) -> Column:
 
 # ---------------------------------------------------------------- areas ----
 
-def _exact_sum(col: str) -> Column:
+def exact_sum(col: str) -> Column:
     """Sum of doubles through decimals: exact, so the result does not depend on
     the order in which partitions are added."""
     return F.sum(F.col(col).cast("decimal(38,18)")).cast("double")
@@ -380,7 +380,7 @@ def area_report(runs: DataFrame, grid: Grid, keys: Iterable[str] = ("target",))
     )
     weighted = per_row.withColumn("km2", F.col("cells") * row_area_km2(F.col("row"), grid.y0, grid.px, grid.py))
     return weighted.groupBy(*keys, "value").agg(
-        F.sum("cells").cast("long").alias("cells"), _exact_sum("km2").alias("area_km2")
+        F.sum("cells").cast("long").alias("cells"), exact_sum("km2").alias("area_km2")
     ).select(*keys, F.col("value").cast("short").alias("value"), "cells", "area_km2")
 
 
@@ -395,5 +395,5 @@ def yearly_area(runs: DataFrame, grid: Grid) -> DataFrame:
     )
     weighted = per_row.withColumn("km2", F.col("cells") * row_area_km2(F.col("row"), grid.y0, grid.px, grid.py))
     return weighted.groupBy("target", "kind", "year").agg(
-        F.sum("cells").cast("long").alias("cells"), _exact_sum("km2").alias("area_km2")
+        F.sum("cells").cast("long").alias("cells"), exact_sum("km2").alias("area_km2")
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cobertura.session import run_folder
+
 
 def write_outputs(df: DataFrame, path: str, by: list[str], max_records_per_file: int | None = None,
                   parts: tuple[str, ...] = ()) -> None:
@@ -48,3 +50,11 @@ def read_outputs(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def write_empty_output(spark: SparkSession, schema: T.StructType, path: str) -> None:
     """An output with no rows: a folder holding only the schema."""
     spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder and read it back, so that later steps neither
+    compute it again nor depend on the executors that did."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
