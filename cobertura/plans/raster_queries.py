@@ -127,23 +127,29 @@ def store_raster(spark: SparkSession, root: str) -> DataFrame:
     return raster_store.read_raster(spark, path)
 
 
+def biome_maps_path(folder: str, product: str = "main", year: int = REFERENCE_YEAR) -> str:
+    """Where the biome maps lie from which a national map is put together."""
+    return f"{folder}/biome_{product}_{year}"
+
+
 def national_maps(ctx: RasterContext, product: str, folder: str, year: int = REFERENCE_YEAR) -> DataFrame:
     """National mosaic of ``product`` ('main' or 'marco') at ``year``, built from stored biome maps.
 
-    Biome maps are stored under ``folder`` first (unless already there), read
-    back, overlaid in mosaic order, and the national map is stored as well.
+    Biome maps that aren't there yet are stored under ``folder`` first. All are read
+    back and overlaid in mosaic order, and the national map is stored as well.
     """
     spark = ctx.spark
-    biome_path = f"{folder}/biome_{product}_{year}"
+    biome_path = biome_maps_path(folder, product, year)
     national_path = f"{folder}/national_{product}_{year}"
-    if not _exists(spark, biome_path):
+    missing = missing_maps(spark, biome_path)
+    if missing:
         if product == "main":
             maps = ctx.reference_year_maps(year)
         elif product == "marco":
             maps = ctx.cutoff_maps(max_year=year)
         else:
             raise ValueError(f"unknown product {product!r}")
-        maps = maps.filter(F.col("target").isin(*MOSAIC_ORDER))
+        maps = maps.filter(F.col("target").isin(*missing))
         raster_store.store_raster(maps, ctx.frames, ctx.grid, raster.MAIN_NODATA, biome_path)
     stored = raster_store.read_raster(spark, biome_path, list(MOSAIC_ORDER))
     national = raster.mosaic(stored, MOSAIC_ORDER, NATIONAL_TARGET)
@@ -159,17 +165,21 @@ def national_frame(ctx: RasterContext) -> DataFrame:
     ).withColumn("target", F.lit(NATIONAL_TARGET))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath.suffix("/_SUCCESS")))
+def missing_maps(spark: SparkSession, path: str) -> list[str]:
+    """Targets of the national map without a stored map under ``path``."""
+    folders = {target: spark._jvm.org.apache.hadoop.fs.Path(f"{path}/target={target}") for target in MOSAIC_ORDER}
+    conf = spark._jsc.hadoopConfiguration()
+    return [target for target, folder in folders.items() if not folder.getFileSystem(conf).exists(folder)]
 
 
-def national_mosaic(spark: SparkSession, root: str, product: str = "main") -> DataFrame:
-    """National map: reference-year biome maps overlaid in mosaic order, last on top."""
+def national_mosaic(spark: SparkSession, root: str, product: str = "main", folder: str | None = None) -> DataFrame:
+    """National map: reference-year biome maps overlaid in mosaic order, last on top.
+
+    Biome maps already stored under ``folder`` are used as they are; without a folder
+    they are made anew.
+    """
     ctx = RasterContext(spark, root)
-    return national_maps(ctx, product, run_folder(spark, "national"))
+    return national_maps(ctx, product, folder or run_folder(spark, "national"))
 
 
 def _national_main(spark: SparkSession, root: str) -> tuple[RasterContext, DataFrame]:

@@ -1,9 +1,10 @@
-"""Publishing tables and views in the session catalog.
+"""Publishing boundary tables in the catalog.
 
-A published table is materialized as Parquet (partitioned by biome and kind)
-and exposed as one view per biome and kind, named ``<biome>_<kind>``. The
-cleaned rows are first written to a staging folder of the same run, which is
-removed once the published copy exists.
+All rows are one catalog table, partitioned by biome and kind, and each biome and kind
+has a view of it, named ``<biome>_<kind>``. Both outlive the session wherever the catalog
+does. Publishing again replaces the table; views name the table and not its files, so
+they show what was published last. Rows are first written to a staging folder of the same
+run, which is removed once the published copy exists.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PUBLISHED_TABLE = "published_boundaries"
+
 
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
@@ -19,40 +22,43 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def publish_views(spark: SparkSession, tables: DataFrame, folder: str,
-                  present: DataFrame | None = None) -> DataFrame:
-    """Materialize ``tables`` (with biome and kind) under ``folder`` and create one
-    view per biome and kind. Returns (view_name, biome, kind, rows).
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def publish_views(spark: SparkSession, tables: DataFrame, folder: str, present: DataFrame | None = None,
+                  table: str = PUBLISHED_TABLE) -> DataFrame:
+    """Replace catalog table ``table`` by ``tables`` (with biome and kind), and create or
+    replace one view per biome and kind. Returns (view_name, biome, kind, rows).
 
     ``present`` lists (biome, kind) pairs that get a view even when no row was
     published for them (an empty view, rows 0).
 
-    ``folder`` must be a folder this run created (see ``run_folder``): the
-    staging copy written inside it is deleted at the end.
+    ``folder`` must be a folder this run created (see ``run_folder``). The table's files
+    lie there, and those of the table published before stay where they are for readers
+    that still use them. The staging copy inside it is deleted at the end.
     """
     staging = f"{folder}/staging"
-    published = f"{folder}/published"
-    tables.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    tables.write.parquet(staging)
+    staged = spark.read.schema(tables.schema).parquet(staging)
     (
-        staged.sortWithinPartitions("biome", "kind")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("biome", "kind")
-        .parquet(published)
+        staged.hint("rebalance", "biome", "kind").sortWithinPartitions("biome", "kind")
+        .write.mode("overwrite").format("parquet").option("path", f"{folder}/published")
+        .partitionBy("biome", "kind").saveAsTable(table)
     )
     _delete(spark, staging)
-    schema = staged.schema
-    table = spark.read.schema(schema).parquet(published)
-    counts = table.groupBy("biome", "kind").agg(F.count(F.lit(1)).alias("rows"))
+    counts = spark.table(table).groupBy("biome", "kind").agg(F.count(F.lit(1)).alias("rows"))
     if present is not None:
         counts = present.select("biome", "kind").distinct().join(counts, ["biome", "kind"], "full_outer") \
             .select("biome", "kind", F.coalesce("rows", F.lit(0)).alias("rows"))
+    counts = counts.select(
+        F.concat("biome", F.lit("_"), "kind").alias("view_name"), "biome", "kind", F.col("rows").cast("long"))
     # Biomes and kinds are a small fixed set (7 x 4), one view each.
-    for row in counts.select("biome", "kind").collect():
-        name = f"{row['biome']}_{row['kind']}"
-        table.filter((F.col("biome") == row["biome"]) & (F.col("kind") == row["kind"])) \
-            .createOrReplaceTempView(name)
-    return counts.select(
-        F.concat("biome", F.lit("_"), "kind").alias("view_name"), "biome", "kind", F.col("rows").cast("long")
-    )
+    for row in counts.collect():
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(row['view_name'])} AS SELECT * FROM {table} "
+                  f"WHERE biome = {_text(row['biome'])} AND kind = {_text(row['kind'])}")
+    return counts
