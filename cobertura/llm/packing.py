@@ -8,17 +8,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobertura.llm.subwords import encoder, text_chunks, vocabulary_path
+from cobertura.llm.subwords import encoder, size_chunks, vocabulary_path
 from cobertura.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 2
 # Pieces wait for better partners while less than this many sequences of tokens are pending.
 _PENDING_SEQUENCES = 64
+_CHUNK_BYTES = 1_000_000
 
 
 def closest_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -135,9 +137,9 @@ def _packer(path: str, capacity: int, end_id: int, with_ids: bool):
             return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            texts, keys = batch.column("text").to_pylist(), batch.column("doc_id").to_pylist()
-            for a, b in text_chunks(texts):
-                ids, lengths = encoder(path).encode(texts[a:b])
+            texts, keys = batch.column("text"), batch.column("doc_id").to_pylist()
+            for a, b in size_chunks(pc.binary_length(texts).to_pylist(), _CHUNK_BYTES):
+                ids, lengths = encoder(path).encode(texts[a:b].to_pylist())
                 ends, full = np.cumsum(lengths), []
                 for i in range(b - a):
                     row = n_docs = n_docs + 1

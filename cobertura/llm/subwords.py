@@ -78,7 +78,9 @@ class WordEncoder:
             if known is None:
                 spelled = piece if piece.isascii() and piece.isprintable() else \
                     piece.encode().decode("latin-1").translate(self._spelling)
-                known = self._pieces[piece] = array("I", [t.id for t in self._merge(spelled)]).tobytes()
+                known = array("I", [t.id for t in self._merge(spelled)]).tobytes()
+                if len(pieces) > 1:  # a word of one piece is remembered as a word
+                    self._pieces[piece] = known
             found.append(known)
         return found[0] if len(found) == 1 else b"".join(found)
 
@@ -127,13 +129,18 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
+def size_chunks(sizes: list[int | None], most: int):
+    """Cut a list into (start, end) runs whose sizes add up to about ``most``."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        total += size or 0
+        if total >= most:
+            yield start, i + 1
+            start, total = i + 1, 0
+    if start < len(sizes):
+        yield start, len(sizes)
+
+
 def text_chunks(texts: list[str | None], max_chars: int = 3_000_000):
     """Cut a list of texts into (start, end) runs of about ``max_chars`` characters."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= max_chars:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+    return size_chunks([len(text or "") for text in texts], max_chars)
