@@ -29,6 +29,7 @@ MAX_DISCLOSURE = 0.8
 #: Near copies are found by so many keys of a text, each of its so many lowest hashes of three words.
 COPY_KEYS = 4
 COPY_KEY_HASHES = 12
+_MATCH_BLOCK = 64
 
 
 def _digits(value: Column) -> Column:
@@ -56,15 +57,22 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once: a lambda's argument isn't computed again for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, pattern: Column, kind: str, valid) -> Column:
     """Matches of a pattern as (kind, start, end, value), in code points, end exclusive.
 
     Matches and the text between them alternate, so their lengths add up to positions.
+    Adding to an array copies it, so matches are taken in short blocks whose starts are
+    summed up first: the work stays in proportion to a text with very many matches.
     """
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, pattern, -1)
     span = "struct<kind: string, start: long, end: long, value: string>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    none = F.array().cast(f"array<{span}>")
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
@@ -73,9 +81,21 @@ def _spans(text: Column, pattern: Column, kind: str, valid) -> Column:
         keep = F.when(valid(pair["value"]), F.concat(state["spans"], one)).otherwise(state["spans"])
         return F.struct(end.cast("long").alias("at"), keep.alias("spans"))
 
+    def in_block(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+
+    def in_blocks(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0).cast("long"), lambda n, pair: n + F.length(pair["gap"]) + F.length(pair["value"])))
+        starts = F.aggregate(sizes, F.array(F.lit(0).cast("long")), lambda all, n: F.concat(all, F.array(F.element_at(all, -1) + n)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), in_block))
+
+    def cut(pairs: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _MATCH_BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(pairs, i * _MATCH_BLOCK + 1, F.lit(_MATCH_BLOCK)))
+
     pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(
-        F.array().cast(f"array<{span}>"))
+    return F.when(F.size(found) > 0, _once(_once(pairs, cut), in_blocks)).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:
@@ -86,19 +106,15 @@ def base_spans(text: Column) -> Column:
 def _copy_keys(text: Column) -> Column:
     """Keys of a text, of which near copies are likely to share one."""
 
-    def once(value: Column, use) -> Column:
-        # A lambda's argument is computed once, not again for each element.
-        return F.transform(F.array(value), use)[0]
-
     def key(runs: Column, number: Column) -> Column:
         return F.xxhash64(number, F.slice(F.sort_array(F.transform(runs, lambda run: F.xxhash64(run, number))), 1, COPY_KEY_HASHES))
 
     def keys(runs: Column) -> Column:
         return F.transform(F.array(*map(F.lit, range(COPY_KEYS))), lambda number: key(runs, number))
 
-    runs = once(F.split(F.lower(F.trim(text)), r"[\x20\x09-\x0D]+"), lambda words: F.transform(
+    runs = _once(F.split(F.lower(F.trim(text)), r"[\x20\x09-\x0D]+"), lambda words: F.transform(
         words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))))
-    return once(runs, keys)
+    return _once(runs, keys)
 
 
 def revealing_terms(mentioned: DataFrame, docs: DataFrame) -> DataFrame:
@@ -111,14 +127,18 @@ def revealing_terms(mentioned: DataFrame, docs: DataFrame) -> DataFrame:
     that they are neither evidence nor hide it.
     """
     text, words = F.col("text"), lambda value: F.split(value, r"[\x20\x09-\x0D]+")
-    entity = F.when(F.col("span.kind") == "email", F.lower("span.value")).otherwise(_digits(F.col("span.value")))
-    before = F.substring(text, F.greatest(F.lit(1), F.col("span.start") - CONTEXT_CHARS + 1).cast("int"),
-                         F.least(F.lit(CONTEXT_CHARS), F.col("span.start")).cast("int"))
-    after = F.substring(text, (F.col("span.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))
-    # The outermost words may be cut, and words with digits or signs may be part of an entity.
-    near = F.concat(F.slice(words(before), 2, CONTEXT_CHARS), F.reverse(F.slice(F.reverse(words(after)), 2, CONTEXT_CHARS)))
-    near = F.transform(near, lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
-    terms = F.array_distinct(F.filter(near, lambda w: w.rlike(r"^[\p{L}'-]+$") & (F.length(w) >= MIN_TERM_CHARS)))
+
+    def mention(span: Column) -> Column:
+        entity = F.when(span["kind"] == "email", F.lower(span["value"])).otherwise(_digits(span["value"]))
+        before = F.substring(text, F.greatest(F.lit(1), span["start"] - CONTEXT_CHARS + 1).cast("int"),
+                             F.least(F.lit(CONTEXT_CHARS), span["start"]).cast("int"))
+        after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS))
+        # The outermost words may be cut, and words with digits or signs may be part of an entity.
+        near = F.concat(F.slice(words(before), 2, CONTEXT_CHARS), F.reverse(F.slice(F.reverse(words(after)), 2, CONTEXT_CHARS)))
+        near = F.transform(near, lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
+        terms = F.array_distinct(F.filter(near, lambda w: w.rlike(r"^[\p{L}'-]+$") & (F.length(w) >= MIN_TERM_CHARS)))
+        return F.struct(entity.alias("entity"), terms.alias("terms"))
+
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("content", F.xxhash64("text"))
     copies = groups_by_key(docs.select(F.col("content").alias("node"), F.explode(_copy_keys(text)).alias("key")))
 
@@ -127,22 +147,32 @@ def revealing_terms(mentioned: DataFrame, docs: DataFrame) -> DataFrame:
         return rows.join(copies, F.col("content") == F.col("node"), "left").withColumn(
             "group", F.coalesce("root", "content")).drop("content", "node", "root")
 
-    mentions = stored(grouped(mentioned.select("row", "text", F.explode("spans").alias("span")).select(
-        "row", entity.alias("entity"), terms.alias("terms"), F.xxhash64("text").alias("content"))), "mentions")
+    # Mentions are reduced to entity and terms before each gets a row, so that no row repeats the text.
+    mentions = stored(grouped(mentioned.select("row", F.xxhash64("text").alias("content"), F.explode(
+        F.transform("spans", mention)).alias("mention")).select("row", "content", "mention.*")), "mentions")
     different = F.countDistinct("group")
     entities = mentions.groupBy("entity").agg(different.alias("entity_docs")).filter(F.col("entity_docs") >= MIN_DOCUMENTS)
     near_terms = mentions.join(entities, "entity").withColumn("term", F.explode("terms")).drop("terms")
-    pairs = stored(near_terms.groupBy("entity", "term", "entity_docs").agg(different.alias("together"))
-                   .filter(F.col("together") >= MIN_DOCUMENTS), "term-pairs")
+    n_docs = grouped(docs.select("content").distinct()).select("group").distinct().count()
+
+    def disclosing(pairs: DataFrame, term_docs: str) -> DataFrame:
+        """Pairs whose term gives away enough, if it occurs in ``term_docs`` documents."""
+        shared = F.log(n_docs * F.col("together") / (F.col("entity_docs") * F.greatest(term_docs, "together")))
+        return pairs.filter(shared >= MAX_DISCLOSURE * F.log(n_docs / F.col("entity_docs")))
+
+    # A term is in no fewer documents than have it near some entity. Pairs that fail even
+    # with that number are dropped before the corpus is searched for their terms.
+    near_any = mentions.select("group", F.explode("terms").alias("term")).groupBy("term").agg(different.alias("near_docs"))
+    pairs = near_terms.groupBy("entity", "term", "entity_docs").agg(different.alias("together")).filter(
+        F.col("together") >= MIN_DOCUMENTS)
+    pairs = stored(disclosing(pairs.join(near_any, "term"), "near_docs"), "term-pairs")
     if pairs.isEmpty():
         return mentioned.select("row", F.lit("").alias("term")).limit(0)
-    n_docs = grouped(docs.select("content").distinct()).select("group").distinct().count()
     lowered = F.transform(words(text), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
     found = docs.select("content", F.explode(F.array_distinct(lowered)).alias("term")).join(
         pairs.select("term").distinct(), "term", "left_semi")
     counts = grouped(found.distinct()).groupBy("term").agg(different.alias("term_docs"))
-    shared = F.log(n_docs * F.col("together") / (F.col("entity_docs") * F.greatest("term_docs", "together")))
-    revealing = pairs.join(counts, "term").filter(shared >= MAX_DISCLOSURE * F.log(n_docs / F.col("entity_docs")))
+    revealing = disclosing(pairs.join(counts, "term"), "term_docs")
     return near_terms.join(revealing.select("entity", "term"), ["entity", "term"]).select("row", "term").distinct()
 
 
@@ -158,7 +188,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "spans", base_spans(F.coalesce(F.col("document.text").cast("string"), F.lit(""))))
     some = stored(found.filter(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()), "personal-data")
     terms = revealing_terms(some.select("row", "document.text", "spans"), docs.select(F.col("text").cast("string")))
-    quoted = F.concat(F.lit(r"(?i)(?<![\p{L}])\Q"), F.col("term"), F.lit(r"\E(?![\p{L}])"))
+    quoted = F.concat(F.lit(r"(?iu)(?<![\p{L}])\Q"), F.col("term"), F.lit(r"\E(?![\p{L}])"))
     term_spans = (some.select("row", "document.text").join(terms, "row")
                   .select("row", F.explode(_spans(F.col("text"), quoted, TERM, lambda v: F.lit(True))).alias("span"))
                   .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("terms")))

@@ -140,6 +140,19 @@ def test_terms_are_found_in_copied_documents_with_a_common_footer(spark):
     assert all("zorblat" not in texts[i] and "known" in texts[i] for i in range(5))
 
 
+def test_revealing_terms_of_any_case_and_texts_with_very_many_matches(spark):
+    # The texts and addresses are made up for the test.
+    near = [(i, f"w{i}a w{i}b w{i}c begins then {'zörblat' if i % 2 else 'ZÖRBLAT'} of x.y@site.com is known w{i}d w{i}e w{i}f")
+            for i in range(6)]
+    other = [(100 + i, f"v{i}a v{i}b v{i}c begins then it is known v{i}d v{i}e v{i}f") for i in range(60)]
+    many = " é ".join(f"u{i}@site.com" for i in range(8_000))
+    docs = spark.createDataFrame([*near, *other, (500, many)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in personal_data.remove_personal_data(docs.filter("doc_id < 500")).collect()}
+    assert not any("zörblat" in texts[i].lower() for i in range(6)) and texts[0].startswith("w0a w0b w0c begins then")
+    spans = personal_data.find_personal_data(docs.filter("doc_id = 500")).first().spans
+    assert [(s.kind, s.start, s.end) for s in spans] == _base_spans(many)
+
+
 def test_quality_figures_and_common_lines(spark):
     def figures(text):
         text = text or ""
