@@ -17,8 +17,9 @@ TOPICS = 16
 #: Words in over this share of the documents are too common to name a topic.
 COMMON_WORD_SHARE = 0.1
 TOPIC_WORD_LETTERS = 5
-#: Categories with a smaller share of the tokens are treated as one.
-SMALLEST_SHARE = 0.01
+#: Raking stops when no language or topic is off its target by more than this share, or after so many rounds.
+TOLERANCE = 1e-4
+ROUNDS = 60
 #: Targets are the natural shares to this power: below 1, large categories shrink.
 TEMPER = 0.85
 #: Rare cells with so much of the weighted tokens at most may exceed probability one.
@@ -111,11 +112,53 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
     return weights
 
 
-def _full_weight(tokens: np.ndarray, weights: np.ndarray) -> float:
-    """The weight from which on documents are always taken, which few tokens exceed."""
-    order = np.argsort(-weights.ravel())
-    above = np.cumsum((tokens * weights).ravel()[order])
-    return float(weights.ravel()[order][np.searchsorted(above, ALWAYS_TAKEN_SHARE * above[-1], "right")]) if above[-1:].any() else 1.0
+def _fit_sources(inner: np.ndarray):
+    """One step of raking over any number of sources, for weights ``inner`` by language and topic.
+
+    Every source is scaled to its goal. Returns each task's weighted tokens by language and topic.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(inner.size)
+        for batch in batches:
+            for goal, places, tokens in zip(*(batch.column(c) for c in ("goal", "places", "tokens")), strict=True):
+                places = places.values.to_numpy()
+                weighted = tokens.values.to_numpy() * inner.ravel()[places]
+                if weighted.sum() > 0:
+                    np.add.at(total, places, weighted * (goal.as_py() / weighted.sum()))
+        yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(inner.size), pa.int64()), "tokens": pa.array(total)})
+
+    return fit
+
+
+def _rake_sources(by_source: DataFrame, goals: list[np.ndarray]) -> np.ndarray:
+    """Weights by language and topic with which all marginals meet their goals, once sources are scaled to theirs.
+
+    Sources stay in tasks. The driver gets one number per language and topic each round.
+    """
+    inner = np.ones([len(goal) for goal in goals])
+    for _ in range(ROUNDS):
+        found = by_source.mapInArrow(_fit_sources(inner), "place long, tokens double").groupBy("place").agg(
+            F.sum("tokens").alias("tokens")).collect()
+        table = np.zeros(inner.size)
+        for row in found:
+            table[row.place] = row.tokens
+        step = rake(table.reshape(inner.shape), goals)
+        inner *= step
+        if np.abs(step[table.reshape(inner.shape) > 0] - 1).max(initial=0) < TOLERANCE:
+            break
+    return inner
+
+
+def _full_weight(cells: DataFrame) -> float:
+    """The weight from which on documents are always taken, which few weighted tokens exceed.
+
+    Cells are counted by the logarithm of their weight, so their number doesn't matter.
+    """
+    mass = F.col("tokens") * F.col("weight")
+    steps = cells.filter(mass > 0).groupBy(F.floor(F.log("weight") * 64).alias("step")).agg(
+        F.max("weight").alias("weight"), F.sum(mass).alias("mass")).orderBy(F.desc("step")).collect()
+    above = np.cumsum([row.mass for row in steps])
+    return steps[int(np.searchsorted(above, ALWAYS_TAKEN_SHARE * above[-1], "right"))].weight if steps else 1.0
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
@@ -123,51 +166,66 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     """Sample ``docs`` (text, source, lang) so that its tokens follow target shares.
 
     ``targets`` gives shares by dimension (source, lang, topic) and category; categories
-    that it doesn't name are treated as one. A dimension without targets gets its natural
-    shares to the power of ``temper``, with categories under 1 % of the tokens as one. So
-    the table of token counts that is raked has a size that doesn't grow with the data.
-    A document's probability is its cell's weight over the largest common weight: only
-    cells with up to 2 % of the weighted tokens have larger ones, and are always taken.
+    that it doesn't name are treated as one, of which nothing is wanted. A dimension
+    without targets gets its natural shares to the power of ``temper``. Every source
+    keeps its own share, however many there are: sources are raked in tasks, and only
+    totals by language and topic come to the driver. A document's probability is its
+    cell's weight over the largest common weight: only cells with up to 2 % of the
+    weighted tokens have larger ones, and are always taken.
 
     Returns every row as a ``document`` struct with source, lang and topic as categories,
     n_tokens, weight, probability and sampled. Null sources and languages are the
     category ``none``, texts without words have no tokens but are sampled like others,
     and repeated rows share their fate. An empty table gives no rows.
     """
+    targets = targets or {}
     describe = _topic_and_size(topic_words(docs))
     raw = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("none")).alias(c) for c in ("source", "lang")],
         describe(F.col("text").cast("string")).alias("content")).select("document", "source", "lang", "content.*")
-    cells = stored(raw.groupBy(*_DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "mixing-cells")
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    goals: dict[str, dict[str, float]] = {}
-    for dimension in _DIMENSIONS:
-        if targets and dimension in targets:
-            goals[dimension] = {OTHER: 0.0, **targets[dimension]}
-        else:
-            large = (cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
-                     .filter(F.col("tokens") >= max(1, SMALLEST_SHARE * total)).collect())
-            shares = {row[dimension]: row.tokens / total for row in large}
-            shares[OTHER] = shares.get(OTHER, 0.0) + max(0.0, 1 - sum(shares.values()))
-            goals[dimension] = {name: share ** temper for name, share in shares.items()}
-
-    def pooled(frame: DataFrame) -> DataFrame:
-        return frame.withColumns({d: F.when(F.col(d).isin(list(goals[d])), F.col(d)).otherwise(OTHER) for d in _DIMENSIONS})
-
-    places = {d: {name: i for i, name in enumerate(sorted(goals[d]))} for d in _DIMENSIONS}
-    tokens = np.zeros([len(places[d]) for d in _DIMENSIONS])
-    for row in pooled(cells).groupBy(*_DIMENSIONS).agg(F.sum("tokens").alias("tokens")).collect():
-        tokens[tuple(places[d][row[d]] for d in _DIMENSIONS)] = row.tokens
-    weights = rake(tokens, [np.array([goals[d][name] for name in sorted(goals[d])]) for d in _DIMENSIONS])
-    most = _full_weight(tokens, weights)
-    rows = [(*(sorted(goals[d])[i] for d, i in zip(_DIMENSIONS, place, strict=True)), float(w), float(min(1.0, w / most)))
-            for place, w in np.ndenumerate(weights)]
-    table = docs.sparkSession.createDataFrame(rows, "source string, lang string, topic string, weight double, probability double")
+    raw = raw.withColumns({d: F.when(F.col(d).isin(list(targets[d])), F.col(d)).otherwise(OTHER) for d in targets})
+    cells = stored(raw.groupBy(*_DIMENSIONS).agg(F.sum("n_tokens").cast("double").alias("tokens")), "mixing-cells")
+    if cells.isEmpty():
+        return raw.withColumns({"weight": F.lit(1.0), "probability": F.lit(1.0), "sampled": F.lit(True)})
+
+    names, goals = {}, []
+    for dimension in ("lang", "topic"):
+        sums = {row[dimension]: row.tokens for row in cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens")).collect()}
+        names[dimension] = {name: i for i, name in enumerate(sorted(sums))}
+        wanted = targets.get(dimension) or {name: n ** temper for name, n in sums.items()}
+        goals.append(np.array([wanted.get(name, 0.0) for name in sorted(sums)]))
+    pairs = [(lang, topic, i * len(names["topic"]) + j) for lang, i in names["lang"].items() for topic, j in names["topic"].items()]
+    places = docs.sparkSession.createDataFrame(pairs, "lang string, topic string, place long")
+    sizes = cells.groupBy("source").agg(F.sum("tokens").alias("size"))
+    if "source" in targets:
+        wanted = docs.sparkSession.createDataFrame([(k, float(v)) for k, v in targets["source"].items()], "source string, goal double")
+        sizes = sizes.join(wanted, "source", "left").select("source", F.coalesce("goal", F.lit(0.0)).alias("goal"))
+    else:
+        sizes = sizes.select("source", F.pow("size", F.lit(temper)).alias("goal"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "tokens")))
+    by_source = stored(cells.filter("tokens > 0").join(places, ["lang", "topic"]).groupBy("source").agg(
+        in_order["place"].alias("places"), in_order["tokens"].alias("tokens")).join(sizes, "source"), "mixing-sources")
+
+    inner = _rake_sources(by_source, goals).ravel()
+    weights = docs.sparkSession.createDataFrame([(*pair[:2], float(inner[pair[2]])) for pair in pairs],
+                                                "lang string, topic string, inner double")
+    weighted = cells.join(weights, ["lang", "topic"]).groupBy("source").agg(
+        F.sum(F.col("tokens") * F.col("inner")).alias("raw")).join(sizes, "source")
+    scale = stored(weighted.select("source", F.when(F.col("raw") > 0, F.col("goal") / F.col("raw")).alias("scale")),
+                   "mixing-scales")
+    scale_of_cell = F.col("scale") * F.col("inner")
+    table = cells.join(weights, ["lang", "topic"]).join(scale, "source").select("tokens", scale_of_cell.alias("weight"))
+    most = _full_weight(table)
+    average = table.agg(F.sum(F.col("tokens") * F.col("weight")) / F.sum("tokens")).first()[0] or 1.0
     chance = F.pmod(F.xxhash64(F.lit(seed), "document.text", *(["document.doc_id"] if "doc_id" in docs.columns else [])),
                     F.lit(1 << 52)) / float(1 << 52)
-    return (pooled(raw).join(F.broadcast(table), list(_DIMENSIONS), "left")
-            .withColumn("sampled", chance < F.col("probability")))
+    # Sources without any word have no scale and get the average weight.
+    weight = F.coalesce(scale_of_cell, F.lit(average))
+    return (raw.join(weights, ["lang", "topic"]).join(scale, "source")
+            .withColumn("weight", weight / average)
+            .withColumn("probability", F.least(F.lit(1.0), weight / most))
+            .select("document", *_DIMENSIONS, "n_tokens", "weight", "probability", (chance < F.col("probability")).alias("sampled")))
 
 
 def corpus_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -292,3 +292,20 @@ def test_sample_follows_targets_and_keeps_odd_rows(spark, odd):
     assert sampled["big"] / sum(sampled.values()) == pytest.approx(0.5, abs=0.04)
     assert mixing.mix_documents(odd).count() == len(ODD_TEXTS) + 1
     assert mixing.mix_documents(odd.limit(0)).count() == 0
+
+
+def test_each_of_very_many_sources_keeps_its_target(spark):
+    # Sources of few sizes, each with its own leaning towards one of two languages.
+    rows = [(f"s{i}", "en" if (j + i) % (2 + i % 3) else "fr", f"word{j} " * 20) for i in range(200) for j in range(2 + i % 7)]
+    docs = spark.createDataFrame(rows, "source string, lang string, text string")
+    mixed = mixing.mix_documents(docs, {"lang": {"en": 0.5, "fr": 0.5}}).collect()
+    share, natural = collections.Counter(), collections.Counter()
+    for r in mixed:
+        share[r.source] += r.n_tokens * r.weight
+        share[r.lang] += r.n_tokens * r.weight
+        natural[r.source] += r.n_tokens
+    total = sum(r.n_tokens for r in mixed)
+    assert share["en"] / total == pytest.approx(0.5, rel=1e-3)
+    goals = {s: n ** mixing.TEMPER for s, n in natural.items()}
+    for source, goal in goals.items():
+        assert share[source] / total == pytest.approx(goal / sum(goals.values()), rel=1e-3)
