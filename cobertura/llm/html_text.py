@@ -23,9 +23,14 @@ TEMPLATE_PAGES = 5
 #: Texts counted at one place; any text on over 1/64 of the pages is sure to be among them.
 _TEXTS_PER_PLACE = 64
 _MERGE_FAN_IN = 64
+#: Elements nested deeper belong to the place around them, so that trees stay shallow.
+DEEPEST_PLACE = 200
 
+# A tag ends at ">", or where the next one starts if it is never closed. A quote without a
+# partner is an ordinary character. Nothing is given back, so long broken pages stay cheap.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"
+    r"<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|(?=<)|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -131,7 +136,7 @@ def read_page(source: str | None) -> tuple[Place, list[tuple[str, bool, str]]]:
             skipped = _BY_ELEMENT if skipped and _COMMENT.search(names) else 0
         elif not skipped and (tag == "form" or (names and _ASIDE_NAMES.search(names))):
             skipped = _BY_NAME
-        if tag not in _INLINE and not skipped:
+        if tag not in _INLINE and not skipped and len(stack) < DEEPEST_PLACE:
             label = f"{tag}.{names}" if names else tag
             if not place.inside or place.inside[-1].label != label:
                 place.inside.append(Place(label))

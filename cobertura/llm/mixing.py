@@ -20,6 +20,8 @@ TOPIC_WORD_LETTERS = 5
 #: Raking stops when no language or topic is off its target by more than this share, or after so many rounds.
 TOLERANCE = 1e-4
 ROUNDS = 60
+#: Up to so many sources, their weights go to all tasks, so that documents of a very large source stay spread out.
+BROADCAST_SOURCES = 100_000
 #: Targets are the natural shares to this power: below 1, large categories shrink.
 TEMPER = 0.85
 #: Rare cells with so much of the weighted tokens at most may exceed probability one.
@@ -220,6 +222,8 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     average = table.agg(F.sum(F.col("tokens") * F.col("weight")) / F.sum("tokens")).first()[0] or 1.0
     chance = F.pmod(F.xxhash64(F.lit(seed), "document.text", *(["document.doc_id"] if "doc_id" in docs.columns else [])),
                     F.lit(1 << 52)) / float(1 << 52)
+    if scale.count() <= BROADCAST_SOURCES:
+        scale = F.broadcast(scale)
     # Sources without any word have no scale and get the average weight.
     weight = F.coalesce(scale_of_cell, F.lit(average))
     return (raw.join(weights, ["lang", "topic"]).join(scale, "source")

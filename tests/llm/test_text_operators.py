@@ -3,6 +3,7 @@
 import collections
 import math
 import re
+import time
 import zlib
 
 import numpy as np
@@ -269,6 +270,19 @@ def test_layout_names_do_not_hide_the_article(page):
     assert html_text.main_text(page, set()) == "Body text"
 
 
+def test_deep_broken_and_unclosed_pages(spark):
+    deep = "<div>" * 3000 + "Deep text" + "</div>" * 3000
+    pages = {1: deep, 2: "<p>See <a href=\"x>link</a> now</p>", 3: "<a " * 20_000 + "<p>End</p>", 4: "<p title='a > b'>Text</p>",
+             5: "<" * 60_000, 6: "<!x " * 15_000, 7: "<p>It's 5 o'clock</p><p class=\"b\">Don't</p>"}
+    frame = spark.createDataFrame([(k, "http://h.example/", v) for k, v in pages.items()], "page_id long, url string, html string")
+    start = time.monotonic()
+    found = {k: html_text.main_text(v, set()) for k, v in pages.items()}
+    assert time.monotonic() - start < 5
+    assert found[1] == "Deep text" and found[2] == "See link now" and found[3] == "End" and found[4] == "Text"
+    assert found[7] == "It's 5 o'clock\nDon't"
+    assert html_text.extract_main_text(frame).count() == len(pages)
+
+
 def test_pages_that_copy_each_other_keep_their_text(spark):
     pages = spark.createDataFrame([(i, "http://h.example/", "<p>The same article</p>") for i in range(9)],
                                   "page_id long, url string, html string")
