@@ -210,8 +210,8 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
         in_order["place"].alias("places"), in_order["tokens"].alias("tokens")).join(sizes, "source"), "mixing-sources")
 
     inner = _rake_sources(by_source, goals).ravel()
-    weights = docs.sparkSession.createDataFrame([(*pair[:2], float(inner[pair[2]])) for pair in pairs],
-                                                "lang string, topic string, inner double")
+    weights = F.broadcast(docs.sparkSession.createDataFrame(
+        [(*pair[:2], float(inner[pair[2]])) for pair in pairs], "lang string, topic string, inner double"))
     weighted = cells.join(weights, ["lang", "topic"]).groupBy("source").agg(
         F.sum(F.col("tokens") * F.col("inner")).alias("raw")).join(sizes, "source")
     scale = stored(weighted.select("source", F.when(F.col("raw") > 0, F.col("goal") / F.col("raw")).alias("scale")),
