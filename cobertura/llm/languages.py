@@ -30,10 +30,9 @@ def word_features(words: list[str]) -> np.ndarray:
     """Hashed features of each word: its 1- to 3-grams with marked ends, and the word itself.
 
     The n-grams at a marked end are the word's affixes. Unused places hold ``_BUCKETS``.
-    Of a word longer than 24 letters the first and last 12 count.
+    Words have up to 24 letters, see ``split_words``.
     """
-    half = _WORD_CHARS // 2
-    marked = ["^" + (w if len(w) <= _WORD_CHARS else w[:half] + w[-half:]) + "$" for w in words]
+    marked = [f"^{w}$" for w in words]
     width = _WORD_CHARS + 2
     chars = np.array(marked, f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
     sizes = np.fromiter(map(len, marked), np.int64, len(words))
@@ -107,11 +106,38 @@ def marginals(scores: np.ndarray, moves: np.ndarray, words: np.ndarray, lengths:
     return out, expected
 
 
+def split_words(text: str | None) -> list[str]:
+    """The words of a text; longer ones, as in scripts without spaces, in pieces of up to 24 characters."""
+    words = (text or "").split()
+    if max(map(len, words), default=0) <= _WORD_CHARS:
+        return words
+    return [w[i:i + _WORD_CHARS] for w in words for i in range(0, len(w), _WORD_CHARS)]
+
+
 def _plain(word: str) -> str:
     """The word in lower case without signs and digits around it; empty if it has no letter."""
     if not word.isalpha():
         word = "".join(c for c in word if c.isalpha() or c in "'-").strip("'-")
-    return word.lower()
+    # A dotted capital I becomes two characters in lower case; one is kept.
+    return word.lower().replace("i\u0307", "i")
+
+
+def language_runs(text: str, words: list[str], labels: list[int], languages: list[str]) -> list[tuple[int, int, str]]:
+    """Runs (start, end, language) of neighbouring words with one label, in code points of the text.
+
+    ``words`` are those of ``split_words``. Words without a label (-1) don't end a run.
+    """
+    runs: list[tuple[int, int, str]] = []
+    at = 0
+    for word, label in zip(words, labels, strict=True):
+        start = text.index(word, at)
+        at = start + len(word)
+        if label < 0:
+            continue
+        if runs and runs[-1][2] == languages[label]:
+            start = runs.pop()[0]
+        runs.append((start, at, languages[label]))
+    return runs
 
 
 def fit(samples: list[tuple[str, str]], steps: int = STEPS) -> Model:
@@ -119,7 +145,7 @@ def fit(samples: list[tuple[str, str]], steps: int = STEPS) -> Model:
     languages = sorted({language for language, _ in samples})
     pieces = []
     for language, text in samples:
-        words = [w for w in map(_plain, text.split()) if w]
+        words = [w for w in map(_plain, split_words(text)) if w]
         pieces += [(languages.index(language), words[i:i + SWITCH_WORDS]) for i in range(0, len(words), SWITCH_WORDS)]
     rng = np.random.default_rng(11)
     pieces = [pieces[i] for i in rng.permutation(len(pieces))]
@@ -167,14 +193,17 @@ def _samples(docs: DataFrame, per_language: int) -> list[tuple[str, str]]:
     return sorted((row.lang, row.run) for row in chosen)
 
 
-def identify_languages(docs: DataFrame, learn: Column, per_language: int = DOCUMENTS_PER_LANGUAGE) -> DataFrame:
+def identify_languages(docs: DataFrame, learn: Column, per_language: int = DOCUMENTS_PER_LANGUAGE,
+                       with_runs: bool = False) -> DataFrame:
     """Predict the language of every text of ``docs`` (doc_id, text, lang).
 
     A conditional random field is fitted to a bounded sample of the rows where ``learn``
     holds and lang is known: one run of 64 words from about ``per_language`` documents
     per language, cut and mixed into texts that switch language. It then labels every
     word of every text. Returns doc_id, learned, lang_pred and score: the language with
-    the most word probability, and its share. A text that is null or has no letter is
+    the most word probability, and its share. With ``with_runs`` it also returns runs: the
+    parts of a text in one language, as (start, end, lang) in code points, end exclusive;
+    null in an undetermined text. A text that is null or has no letter is
     ``und`` with score 0, as is every text if no language is known. Ties go to the first
     language by name. Repeated rows are predicted alike; lang is never an input of a
     prediction, other columns are ignored, and an empty table gives no rows.
@@ -188,11 +217,11 @@ def identify_languages(docs: DataFrame, learn: Column, per_language: int = DOCUM
         scores = np.zeros((0, len(model.languages)), np.float32)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            labels, shares = [], []
+            labels, shares, runs = [], [], []
             for a, b in text_chunks(texts):
                 if len(index) > _CACHED_WORDS:
                     index, scores = {}, scores[:0]
-                split = [(t or "").split() for t in texts[a:b]]
+                split = [split_words(t) for t in texts[a:b]]
                 new = list({w for words in split for w in words if w not in index})
                 index.update(zip(new, range(len(index), len(index) + len(new)), strict=True))
                 scores = np.concatenate([scores, model.word_scores([_plain(w) for w in new])])
@@ -202,6 +231,10 @@ def identify_languages(docs: DataFrame, learn: Column, per_language: int = DOCUM
                 found[~scores[words].any(axis=1)] = 0
                 sums = np.append(np.zeros((1, found.shape[1])), np.cumsum(found, axis=0, dtype=np.float64), axis=0)
                 ends = np.cumsum(lengths)
+                if with_runs and model.languages:
+                    best_of = np.where(found.any(axis=1), found.argmax(axis=1), -1)
+                    runs += [language_runs(text or "", own, best_of[end - len(own):end].tolist(), model.languages)
+                             for text, own, end in zip(texts[a:b], split, ends, strict=True)]
                 for text, total in zip(texts[a:b], sums[ends] - sums[ends - lengths], strict=True):
                     if not model.languages or not any(map(str.isalpha, text or "")):
                         labels.append(UNDETERMINED)
@@ -210,11 +243,20 @@ def identify_languages(docs: DataFrame, learn: Column, per_language: int = DOCUM
                         best = int(total.argmax())
                         labels.append(model.languages[best])
                         shares.append(float(min(1.0, total[best] / max(total.sum(), 1e-9))))
-            yield pa.RecordBatch.from_pydict({
+            columns = {
                 "doc_id": batch.column("doc_id"), "learned": batch.column("learn"),
-                "lang_pred": pa.array(labels, pa.string()), "score": pa.array(shares, pa.float64())})
+                "lang_pred": pa.array(labels, pa.string()), "score": pa.array(shares, pa.float64())}
+            if with_runs:
+                runs = runs or [None] * len(labels)
+                columns["runs"] = pa.array(
+                    [None if label == UNDETERMINED else [dict(zip(("start", "end", "lang"), run, strict=True)) for run in own]
+                     for label, own in zip(labels, runs, strict=True)],
+                    pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.drop("lang").mapInArrow(predict, "doc_id long, learned boolean, lang_pred string, score double")
+    schema = "doc_id long, learned boolean, lang_pred string, score double"
+    return rows.drop("lang").mapInArrow(
+        predict, schema + (", runs array<struct<start: int, end: int, lang: string>>" if with_runs else ""))
 
 
 def corpus_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -21,9 +21,9 @@ MAX_CODE_BITS = 18
 #: Decoding starts anew at every so many ids, all starts of a block side by side.
 CHECKPOINT_IDS = 256
 
-#: A block ends after so many documents, or after one as long as this.
+#: A block ends with the document that brings it to so many documents or ids.
 BLOCK_DOCUMENTS = 1000
-LONG_DOCUMENT_IDS = 500_000
+BLOCK_IDS = 500_000
 
 BLOCK_SCHEMA = ("part int, first_id long, doc_ids array<long>, lengths array<int>, "
                 "checkpoints array<long>, payload binary")
@@ -199,17 +199,18 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
-            waiting, keys = [], []
+            waiting, keys, held = [], [], 0
             for key, ids in zip(batch.column("doc_id").to_pylist(), _unpacked(batch.column("ids")), strict=True):
                 waiting.append(ids)
                 keys.append(key)
-                if len(ids) >= LONG_DOCUMENT_IDS or len(waiting) >= BLOCK_DOCUMENTS:
+                held += len(ids)
+                if held >= BLOCK_IDS or len(waiting) >= BLOCK_DOCUMENTS:
                     yield _block(part, first, keys, waiting, codes, lengths)
-                    first += sum(map(len, waiting))
-                    waiting, keys = [], []
+                    first += held
+                    waiting, keys, held = [], [], 0
             if waiting:
                 yield _block(part, first, keys, waiting, codes, lengths)
-                first += sum(map(len, waiting))
+                first += held
 
     in_order = ["doc_id", "input_order"]
     (encoded.repartitionByRange(*in_order).sortWithinPartitions(*in_order).mapInArrow(encode, BLOCK_SCHEMA)

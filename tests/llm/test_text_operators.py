@@ -323,3 +323,27 @@ def test_each_of_very_many_sources_keeps_its_target(spark):
     goals = {s: n ** mixing.TEMPER for s, n in natural.items()}
     for source, goal in goals.items():
         assert share[source] / total == pytest.approx(goal / sum(goals.values()), rel=1e-3)
+
+
+def test_languages_read_long_words_whole_and_return_runs(spark):
+    # Made-up words. The long one has its only telling letters in the middle.
+    rows = [(i, " ".join([("tikka ikkan kkati", "olomu mulo lomol")[i % 2]] * 8), ("xx", "yy")[i % 2]) for i in range(80)]
+    long_word = "q" * 30 + "olomumulolomol" * 20 + "q" * 30
+    mixed = "tikka ikkan 12 kkati tikka ikkan,  olomu mulo lomol olomu mulo"
+    rows += [(100, long_word, None), (101, mixed, None), (102, "34", None), (103, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in languages.identify_languages(docs, docs.doc_id < 80, with_runs=True).collect()}
+    assert found[100].lang_pred == "yy"
+    cut = mixed.index("olomu")
+    assert [tuple(r) for r in found[101].runs] == [(0, cut - 2, "xx"), (cut, len(mixed), "yy")]
+    assert found[102].runs is None and found[103].runs is None
+    assert "".join(languages.split_words(long_word)) == long_word
+
+
+def test_token_blocks_end_by_their_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
+    docs = spark.createDataFrame([(i, "one two three " * 3) for i in range(40)], "doc_id long, text string")
+    token_files.write_token_files(docs, str(tmp_path / "ids"))
+    longest = len(_ids(["one two three " * 3])[0]) + 1
+    sizes = [sum(r.lengths) for r in spark.read.parquet(str(tmp_path / "ids" / "blocks")).collect()]
+    assert sum(sizes) == 40 * longest and max(sizes) < 50 + longest
