@@ -20,8 +20,11 @@ from cobertura.sources.tables import read_table
 TEMPLATE_SHARE = 0.5
 #: and at least so many pages do.
 TEMPLATE_PAGES = 5
-#: Texts counted at one place; any text on over 1/64 of the pages is sure to be among them.
-_TEXTS_PER_PLACE = 64
+#: A place keeps as many texts as so many of its pages hold there, however long they are. Any text
+#: on over 1/64 of the pages is sure to be among them, counted on at most 1/64 of the pages too few.
+_PAGES_PER_PLACE = 64
+#: Pages of one host are spread over so many keys when templates are joined to them.
+_SPREAD = 64
 _MERGE_FAN_IN = 64
 #: Elements nested deeper belong to the place around them, so that trees stay shallow.
 DEEPEST_PLACE = 200
@@ -56,19 +59,23 @@ _BY_NAME, _BY_ELEMENT = 1, 2
 
 @dataclass
 class Place:
-    """A place in a page or template: its label, the texts seen there, and the places in it."""
+    """A place in a page or template: its label, the texts seen there, and the places in it.
+
+    ``seen`` counts all texts of all its pages, also those that are no longer kept.
+    """
 
     label: str
     pages: int = 1
+    seen: int = 0
     texts: dict[str, int] = field(default_factory=dict)
     inside: list[Place] = field(default_factory=list)
 
     def as_list(self) -> list:
-        return [self.label, self.pages, self.texts, [p.as_list() for p in self.inside]]
+        return [self.label, self.pages, self.seen, self.texts, [p.as_list() for p in self.inside]]
 
     @classmethod
     def from_list(cls, value: list) -> Place:
-        return cls(value[0], value[1], value[2], [cls.from_list(v) for v in value[3]])
+        return cls(*value[:4], [cls.from_list(v) for v in value[4]])
 
 
 def read_page(source: str | None) -> tuple[Place, list[tuple[str, bool, str]]]:
@@ -89,6 +96,7 @@ def read_page(source: str | None) -> tuple[Place, list[tuple[str, bool, str]]]:
         if text:
             _, place, path, _, main = stack[-1]
             place.texts[text] = 1
+            place.seen = len(place.texts)
             blocks.append((path, main, text))
 
     at = 0
@@ -164,9 +172,11 @@ def merge(a: Place, b: Place) -> Place:
     texts = dict(a.texts)
     for text, n in b.texts.items():
         texts[text] = texts.get(text, 0) + n
-    if len(texts) > _TEXTS_PER_PLACE:
+    pages, seen = a.pages + b.pages, a.seen + b.seen
+    most = -(-_PAGES_PER_PLACE * seen // pages)
+    if len(texts) > most:
         # Lower all counts alike until few texts remain: frequent ones always do.
-        lost = sorted(texts.values(), reverse=True)[_TEXTS_PER_PLACE]
+        lost = sorted(texts.values(), reverse=True)[most]
         texts = {t: n - lost for t, n in texts.items() if n > lost}
     inside: list[Place] = []
     if [p.label for p in a.inside] == [p.label for p in b.inside]:
@@ -185,9 +195,8 @@ def merge(a: Place, b: Place) -> Place:
                 inside.append(merge(a.inside[i], b.inside[j]))
         inside.reverse()
     # Places on a vanishing share of the pages can't hold template text.
-    pages = a.pages + b.pages
-    inside = [p for p in inside if p.pages * _TEXTS_PER_PLACE >= pages]
-    return Place(a.label, pages, texts, inside)
+    inside = [p for p in inside if p.pages * _PAGES_PER_PLACE >= pages]
+    return Place(a.label, pages, seen, texts, inside)
 
 
 def _key(path: str, text: str) -> str:
@@ -211,7 +220,7 @@ def constant_texts(template: Place) -> list[str]:
 
 def _keyed(place: Place, path: str = "") -> Place:
     """The same tree with keys in place of texts."""
-    return Place(place.label, place.pages, {_key(path, t): n for t, n in place.texts.items()},
+    return Place(place.label, place.pages, place.seen, {_key(path, t): n for t, n in place.texts.items()},
                  [_keyed(p, f"{path}/{p.label}") for p in place.inside])
 
 
@@ -294,8 +303,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 "page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()),
                 "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 
+    # A host may hold a third of all pages, so its small template is repeated for every key.
+    templates = host_templates(rows).withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
+    spread = rows.withColumn("spread", F.pmod(F.xxhash64("page_id", "url"), F.lit(_SPREAD)).cast("int"))
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(host_templates(rows), "host", "left").mapInArrow(
+    return spread.join(templates, ["host", "spread"], "left").mapInArrow(
         extract, f"page_id {id_type}, url string, text string, n_chars long")
 
 

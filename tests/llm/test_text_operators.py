@@ -347,3 +347,14 @@ def test_token_blocks_end_by_their_ids(spark, tmp_path, monkeypatch):
     longest = len(_ids(["one two three " * 3])[0]) + 1
     sizes = [sum(r.lengths) for r in spark.read.parquet(str(tmp_path / "ids" / "blocks")).collect()]
     assert sum(sizes) == 40 * longest and max(sizes) < 50 + longest
+
+
+def test_repeated_notices_are_found_among_many_paragraphs(spark):
+    # Made-up pages of one host: 100 own paragraphs each, and a notice that all of them share.
+    def page(i):
+        own = [f"<p>Paragraph {k} of page {i}." for k in range(100)]
+        return "<body><div>" + "".join([*own[:50], "<p>All rights belong to the readers.", *own[50:]]) + "</div>"
+
+    pages = spark.createDataFrame([(i, f"https://a.example/{i}", page(i)) for i in range(300)], "page_id long, url string, html string")
+    for row in html_text.extract_main_text(pages.repartition(5)).collect():
+        assert row.text == "\n".join(f"Paragraph {k} of page {row.page_id}." for k in range(100))
