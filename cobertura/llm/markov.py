@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cobertura.llm.subwords import text_chunks
+from cobertura.llm.subwords import size_chunks
 from cobertura.llm.tables import stored
 from cobertura.sources.tables import read_table
 
@@ -26,7 +27,10 @@ ROUNDS = 3
 DISCOUNT = 0.5
 _TRAINING_RUN = 64
 _SCORING_RUN = 2048
-_BLOCK_CHARS = 8_000_000
+_BLOCK_BYTES = 4_000_000
+_BLOCKS_PER_FILE = 8
+#: An answer holds a word's index in its block above so many bits, and its count below.
+_COUNT_BITS = 40
 
 
 @dataclass
@@ -155,11 +159,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents in blocks that number their own distinct words."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        texts, learn = batch.column("text").to_pylist(), batch.column("learn").to_numpy(zero_copy_only=False)
-        for a, b in text_chunks(texts, _BLOCK_CHARS):
+        texts, learn = batch.column("text"), batch.column("learn").to_numpy(zero_copy_only=False)
+        for a, b in size_chunks(pc.binary_length(texts).to_pylist(), _BLOCK_BYTES):
             words: list[bytes] = []
             ends = np.zeros(b - a + 1, np.int64)
-            for i, text in enumerate(texts[a:b]):
+            for i, text in enumerate(texts[a:b].to_pylist()):
                 words += (text or "").encode("utf-8", "replace").lower().split()
                 ends[i + 1] = len(words)
             lengths, index = np.diff(ends), dict.fromkeys(words)
@@ -183,7 +187,7 @@ _BLOCK_SCHEMA = ("block long, doc_ids array<long>, learn array<boolean>, lengths
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Blocks one at a time, their lists as arrays; a list of structs is a dict of arrays."""
+    """Blocks one at a time, their lists as arrays."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = {}
@@ -193,8 +197,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                     row[name] = value.as_py()
                 elif value.values is None:
                     row[name] = None
-                elif pa.types.is_struct(value.type.value_type):
-                    row[name] = dict(zip(value.type.value_type.names, (x.to_numpy() for x in value.values.flatten()), strict=False))
                 elif name == "doc_ids":
                     row[name] = value.values
                 else:
@@ -256,7 +258,7 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES, rounds: in
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = stored(rows.mapInArrow(_blocks, _BLOCK_SCHEMA), "word-blocks")
+    blocks = stored(rows.mapInArrow(_blocks, _BLOCK_SCHEMA), "word-blocks", _BLOCKS_PER_FILE)
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "classes", "counts")).alias("index", "word")).select(
         "block", "index", "word.words", "word.classes", "word.counts")
     totals = stored(words.filter("counts > 0").groupBy("words").agg(F.sum("counts").alias("n"), F.first("classes").alias("class")), "word-counts")
@@ -274,8 +276,8 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES, rounds: in
         for row in _rows(batches):
             lengths, at, classes = row["lengths"], np.frombuffer(row["tokens"], "<i4"), row["classes"]
             seen = row["counts"].copy()
-            if row["known"]:
-                seen[row["known"]["index"]] = row["known"]["n"]
+            if row["known"] is not None:
+                seen[row["known"] >> _COUNT_BITS] = row["known"] & (1 << _COUNT_BITS) - 1
             share = np.where(seen > 0, (seen - DISCOUNT) / np.maximum(tokens[classes], 1), unseen[classes])
             text, n = np.repeat(np.arange(len(lengths)), lengths), len(lengths)
             base, within, known_words = (np.bincount(text, x[at], n) for x in (
@@ -291,7 +293,7 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES, rounds: in
     # A word whose count in its block is its total needs no answer.
     known = (words.select("block", "index", "words", "counts").join(totals.select("words", "n"), "words")
              .filter("n != counts")
-             .groupBy("block").agg(F.collect_list(F.struct("index", "n")).alias("known")))
+             .groupBy("block").agg(F.collect_list(F.shiftleft(F.col("index").cast("long"), _COUNT_BITS).bitwiseOR(F.col("n"))).alias("known")))
     return blocks.drop("words").join(known, "block", "left").mapInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

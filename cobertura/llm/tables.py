@@ -14,8 +14,12 @@ def shared_folder(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back, cutting its lineage."""
+def stored(df: DataFrame, job: str, rows_per_file: int = 0) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, cutting its lineage.
+
+    A Parquet writer holds at least its first hundred rows in memory, and a reader thousands.
+    Tables with rows of many megabytes bound that by ``rows_per_file`` (0: no bound).
+    """
     path = shared_folder(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,10 +8,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cobertura.llm import html_text, languages, markov, mixing, packing, personal_data, quality, token_files
 from cobertura.llm.subwords import encoder, vocabulary_path
+from cobertura.llm.tables import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, start int, spans string, topic string"
 ODD_TEXTS = [None, "", "  \n\t ", "one", "It's a test, isn't it? 12,5 <|endoftext|> x", "日本語 テスト 😀 é É.",
@@ -233,6 +235,12 @@ def test_scores_beat_word_frequencies_on_held_out_texts(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_large_rows_are_stored_in_files_of_few_rows(spark):
+    table = stored(spark.range(0, 20, 1, 1), "large-rows", 8)
+    sizes = table.groupBy(F.input_file_name()).count().select("count").collect()
+    assert sorted(r[0] for r in sizes) == [4, 8, 8]
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = np.random.default_rng(2)
     words = {"xx": ["tikka", "ikkan", "kkati", "takik"], "yy": ["olomu", "mulo", "lomol", "umolo"]}
