@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobertura.functions.geometry import orient_polys, round_polys
-from cobertura.sources.wkb import decode_geometry, encode_multipolygon
+from cobertura.sources.wkb import decode_geometry, encode_multipolygon, polygons_only
 
 # Literal replacements applied, in this order and case-sensitively, after title
 # case: long protected-area designations become their abbreviations.
@@ -95,7 +95,7 @@ def dedupe_boundaries(boundaries: DataFrame, kinds=KINDS_DEDUPED, fix_names: boo
     """Distinct (biome, kind, name, polygon-only geometry); not a dissolve."""
     rows = cleaned_names(boundaries, fix_names).filter(F.col("kind").isin(*kinds))
     polys = rows.select(
-        "biome", "kind", "name", encode_multipolygon(polygon_parts(F.col("geom"))).alias("geom")
+        "biome", "kind", "name", polygons_only("geom").alias("geom")
     )
     return polys.distinct()
 
@@ -129,7 +129,7 @@ def municipality_model(boundaries: DataFrame) -> DataFrame:
         boundaries.filter(F.col("kind") == "municipality")
         .select("biome", F.col("geocodigo").alias("cod"), "geom")
         .distinct()
-        .select("biome", "cod", encode_multipolygon(polygon_parts(F.col("geom"))).alias("geom"))
+        .select("biome", "cod", polygons_only("geom").alias("geom"))
     )
     return (
         names.join(shapes, ["biome", "cod"], "inner")
