@@ -62,10 +62,9 @@ def normalize_for_web(spark: SparkSession, root: str) -> DataFrame:
 
 def find_invalid_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Boundary rows (by gid) whose polygon-only geometry is invalid, with the reason."""
-    rows = Inputs(spark, root).boundaries.select(
-        "gid", "biome", "kind", decode_geometry("geom")["polys"].alias("polys")
-    ).dropDuplicates(["gid"])
-    bad = invalid_geometries(rows, rid="gid")
+    rows = stored(Inputs(spark, root).boundaries.select("gid", "biome", "kind", "geom")
+                  .filter(is_doubtful_geometry(F.col("geom"))).dropDuplicates(["gid"]), "doubtful-shapes")
+    bad = invalid_geometries(rows.select("gid", decode_geometry("geom")["polys"].alias("polys")), rid="gid")
     return rows.join(bad.withColumnRenamed("rid", "gid"), "gid").select("gid", "biome", "kind", "reason")
 
 
