@@ -13,39 +13,43 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cobertura.sources.wkb import POLYS_TYPE
+from cobertura.sources.wkb import POLYS_TYPE, slices_by_points
 
 
-def _segment_distance(px, py, ax, ay, bx, by):
-    dx, dy = bx - ax, by - ay
-    length2 = dx * dx + dy * dy
-    if length2 == 0.0:
-        return np.hypot(px - ax, py - ay)
-    t = np.clip(((px - ax) * dx + (py - ay) * dy) / length2, 0.0, 1.0)
-    return np.hypot(px - (ax + t * dx), py - (ay + t * dy))
+def kept_points(xs: np.ndarray, ys: np.ndarray, ends: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points of closed rings are kept; ring i is ``ends[i]:ends[i + 1]``.
 
-
-def simplify_ring(xs: np.ndarray, ys: np.ndarray, tolerance: float) -> np.ndarray:
-    """Indices of the points kept from one closed ring."""
-    n = len(xs)
-    if n < 5:
-        return np.arange(n)
-    keep = np.zeros(n, bool)
-    keep[0] = keep[-1] = True
-    stack = [(0, n - 1)]
-    while stack:
-        lo, hi = stack.pop()
-        if hi - lo < 2:
-            continue
-        d = _segment_distance(xs[lo + 1:hi], ys[lo + 1:hi], xs[lo], ys[lo], xs[hi], ys[hi])
-        k = int(np.argmax(d))
-        if d[k] > tolerance:
-            mid = lo + 1 + k
-            keep[mid] = True
-            stack.append((lo, mid))
-            stack.append((mid, hi))
-    idx = np.flatnonzero(keep)
-    return idx if len(idx) >= 4 else np.arange(n)
+    All rings are simplified side by side: each round finds the farthest point of every
+    stretch that is still open and splits those that stray too far.
+    """
+    keep = np.zeros(len(xs), bool)
+    low, high = ends[:-1][np.diff(ends) >= 5], ends[1:][np.diff(ends) >= 5] - 1
+    keep[low] = keep[high] = True
+    while len(low):
+        inner = high - low - 1
+        low, high, inner = low[inner > 0], high[inner > 0], inner[inner > 0]
+        if not len(low):
+            break
+        starts = np.cumsum(inner) - inner
+        of = np.repeat(np.arange(len(low)), inner)
+        point = np.arange(len(of)) - starts[of] + low[of] + 1
+        ax, ay = xs[low], ys[low]
+        dx, dy = xs[high] - ax, ys[high] - ay
+        length2 = dx * dx + dy * dy
+        ax, ay, dx, dy = ax[of], ay[of], dx[of], dy[of]
+        along = (xs[point] - ax) * dx + (ys[point] - ay) * dy
+        t = np.clip(along / np.where(length2 == 0, 1, length2)[of], 0.0, 1.0)
+        away = np.hypot(xs[point] - (ax + t * dx), ys[point] - (ay + t * dy))
+        most = np.maximum.reduceat(away, starts)
+        farthest = np.flatnonzero(away == most[of])[::-1]
+        middle = np.zeros(len(low), np.int64)
+        middle[of[farthest]] = point[farthest]  # the first of equally far points is written last
+        split = most > tolerance
+        low, high, middle = low[split], high[split], middle[split]
+        keep[middle] = True
+        low, high = np.concatenate([low, middle]), np.concatenate([middle, high])
+    ring = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    return keep | (np.bincount(ring[keep], minlength=len(ends) - 1) < 4)[ring]
 
 
 def simplify_batch(polys: pa.Array, tolerance: float) -> pa.Array:
@@ -61,18 +65,12 @@ def simplify_batch(polys: pa.Array, tolerance: float) -> pa.Array:
     points = rings.values
     xs = points.field("x").to_numpy(zero_copy_only=False)
     ys = points.field("y").to_numpy(zero_copy_only=False)
-    new_x, new_y, new_pt_off = [], [], [0]
-    total = 0
-    for r in range(len(pt_off) - 1):
-        a, b = pt_off[r], pt_off[r + 1]
-        idx = simplify_ring(xs[a:b], ys[a:b], tolerance)
-        new_x.append(xs[a:b][idx])
-        new_y.append(ys[a:b][idx])
-        total += len(idx)
-        new_pt_off.append(total)
-    fx = np.concatenate(new_x) if new_x else np.zeros(0)
-    fy = np.concatenate(new_y) if new_y else np.zeros(0)
-    pts = pa.StructArray.from_arrays([pa.array(fx, pa.float64()), pa.array(fy, pa.float64())], names=["x", "y"])
+    first, last = pt_off[0], pt_off[-1]
+    keep = np.concatenate([np.zeros(0, bool), *[
+        kept_points(xs[pt_off[a]:pt_off[b]], ys[pt_off[a]:pt_off[b]], (pt_off[a:b + 1] - pt_off[a]).astype(np.int64), tolerance)
+        for a, b in slices_by_points(pt_off)]])
+    new_pt_off = np.append(0, np.cumsum(keep))[pt_off - first]
+    pts = pa.StructArray.from_arrays([pa.array(c[first:last][keep], pa.float64()) for c in (xs, ys)], names=["x", "y"])
     new_rings = pa.ListArray.from_arrays(pa.array(new_pt_off, pa.int32()), pts)
     new_polygons = pa.ListArray.from_arrays(pa.array(ring_off, pa.int32()), new_rings)
     return pa.ListArray.from_arrays(pa.array(poly_off, pa.int32()), new_polygons, mask=polys.is_null())

@@ -1,10 +1,12 @@
 import json
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from cobertura.functions.simplify import kept_points
 from cobertura.operators import boundaries as B
 from cobertura.plans.boundary_queries import feature_json, simplify_rows
-from cobertura.sources.wkb import decode_geometry
+from cobertura.sources.wkb import decode_geometry, polygons_only
 from helpers import wkb_multipolygon, wkb_polygon
 
 SCHEMA = ("gid long, biome string, kind string, nome string, geocodigo string, terrai_nom string, "
@@ -164,3 +166,23 @@ def test_publish_table_creates_one_view_per_biome_and_kind(spark, small_root):
     for r in out:
         assert r["view_name"] == f"{r['biome']}_{r['kind']}"
         assert spark.table(r["view_name"]).count() == r["rows"]
+
+
+def test_rings_simplified_side_by_side_equal_each_alone():
+    rng = np.random.default_rng(3)
+    sizes = [60, 4, 7, 300, 5]
+    rings = [np.cumsum(rng.normal(0, 1, (2, n)), axis=1) for n in sizes]
+    for ring in rings:
+        ring[:, -1] = ring[:, 0]
+    ends = np.append(0, np.cumsum(sizes))
+    together = kept_points(*np.concatenate(rings, axis=1), ends, 1.5)
+    for ring, a, b in zip(rings, ends[:-1], ends[1:], strict=True):
+        assert (kept_points(*ring, np.array([0, b - a]), 1.5) == together[a:b]).all() and together[a:b].sum() >= 4
+    assert together[:60].sum() < 60
+
+
+def test_polygon_parts_are_kept_in_one_pass(spark):
+    square = wkb_multipolygon([[[(0, 0), (1, 0), (1, 1), (0, 0)]], [[(5, 5), (6, 5), (6, 6), (5, 5)]]])
+    rows = spark.createDataFrame([(bytearray(b),) if b is not None else (None,) for b in (square, b"bad", None, wkb_multipolygon([]))], "geom binary")
+    found = [r[0] for r in rows.select(polygons_only("geom")).collect()]
+    assert [None if b is None else bytes(b) for b in found] == [square, None, None, wkb_multipolygon([])]
