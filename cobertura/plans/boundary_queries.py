@@ -81,13 +81,12 @@ def simplify_rows(rows: DataFrame, tolerance: float = SIMPLIFY_TOLERANCE) -> Dat
         "polys", decode_geometry("geom")["polys"]
     ).withColumn("simple", simplify_polys(F.col("polys"), tolerance))
     keyed = keyed.checkpoint() if _has_checkpoint_dir(rows.sparkSession) else keyed
-    before = invalid_geometries(keyed.select("rid", "polys")).select("rid", F.lit(True).alias("bad_in"))
-    after = invalid_geometries(keyed.select("rid", F.col("simple").alias("polys"))).select(
-        "rid", F.lit(True).alias("bad_out")
-    )
-    flagged = keyed.join(before.distinct(), "rid", "left").join(after.distinct(), "rid", "left")
-    keep_input = F.coalesce("bad_out", F.lit(False)) & ~F.coalesce("bad_in", F.lit(False))
-    chosen = F.when(keep_input, F.col("polys")).otherwise(F.col("simple"))
+    after = stored(invalid_geometries(keyed.select("rid", F.col("simple").alias("polys"))).select("rid"), "invalid-simplified")
+    before = invalid_geometries(keyed.join(after, "rid", "left_semi").select("rid", "polys")).select("rid")
+    # A stored table has a known size: if few shapes keep their input, they are broadcast.
+    kept = stored(after.join(before, "rid", "left_anti").withColumn("keep_input", F.lit(True)), "unsimplified")
+    flagged = keyed.join(kept, "rid", "left")
+    chosen = F.when(F.col("keep_input"), F.col("polys")).otherwise(F.col("simple"))
     out_cols = [c for c in rows.columns if c != "geom"]
     return flagged.select(
         *out_cols,
