@@ -10,10 +10,8 @@ touching runs of equal value. Cell (row, col) has centre
 
 Plan shape, per step:
 
-* rasterize -- polygon edges are exploded to the rows they cross; crossings are
-  grouped per (feature row, grid row) and reduced to run boundaries by parity.
-  The shuffle key is (feature row, grid row), so one huge border spreads over
-  all tasks.
+* rasterize -- the task that reads a polygon finds the rows that its edges cross
+  and reduces the crossings of each row to run boundaries by parity.
 * overlay   -- a vectorised sweep in ``mapInPandas``: each batch is painted on
   its own (map-side combine), then runs are partitioned by grid row and painted
   once more, highest rank winning per cell.
@@ -32,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cobertura.functions.cellarea import row_area_km2
-from cobertura.functions.geometry import bbox, ring_edges
+from cobertura.functions.geometry import bbox
+from cobertura.functions.scanlines import burn_batches
 from cobertura.functions.targets import target_of
 from cobertura.operators.paint import group_ids, paint_frame
 from cobertura.sources.wkb import decode_geometry
@@ -117,22 +116,6 @@ def target_frames(borders: DataFrame, grid: Grid) -> DataFrame:
 
 # ------------------------------------------------------------- rasterize ----
 
-def _toggle_boundaries(sorted_cols: Column) -> Column:
-    """Columns that occur an odd number of times in a sorted array, in order.
-
-    Folding a sorted array and dropping the last kept value whenever the next
-    equals it keeps exactly the values of odd multiplicity.
-    """
-    empty = F.array().cast("array<int>")
-    return F.aggregate(
-        sorted_cols,
-        empty,
-        lambda acc, c: F.when(
-            (F.size(acc) > 0) & (F.element_at(acc, -1) == c), F.slice(acc, 1, F.size(acc) - 1)
-        ).otherwise(F.concat(acc, F.array(c))),
-    )
-
-
 def rasterize(burn: DataFrame, frames: DataFrame, grid: Grid, keep: Iterable[str] = ()) -> DataFrame:
     """Burn each row's ``class_number`` into the cells whose centre it covers.
 
@@ -148,74 +131,20 @@ def rasterize(burn: DataFrame, frames: DataFrame, grid: Grid, keep: Iterable[str
     col_max, row_min, row_max; one row per target, so it is broadcast). Repeated
     input rows give repeated runs.
 
-    Plan: edges and crossings are generated inside the task that read the
-    feature; crossings are partially aggregated there (collect per feature row
-    and grid row) and shuffled on (feature row, grid row), so one long border is
-    spread over all tasks.
+    Plan: every row is burnt by the task that reads it, many at a time, so nothing is
+    shuffled and work grows with the rows that edges cross.
 
     ``burn`` needs target, class_number and geom (WKB); columns named in ``keep``
     are carried to the output next to row, col_start, col_end and value.
     """
-    keep = list(keep)
-    x0, y0, px, py = F.lit(grid.x0), F.lit(grid.y0), F.lit(grid.px), F.lit(grid.py)
-    rows = (
-        burn.join(F.broadcast(frames), "target", "inner")
-        .withColumn("rid", F.monotonically_increasing_id())
-        .withColumn("polys", decode_geometry("geom")["polys"])
-    )
-    carried = ["rid", "target", "class_number", "col_min", "col_max", *keep]
-    edges = rows.select(
-        *carried, "row_min", "row_max",
-        F.explode(F.flatten(F.transform(F.flatten(F.col("polys")), ring_edges))).alias("e"),
-    )
-    pix = edges.select(
-        *carried, "row_min", "row_max",
-        ((F.col("e.x1") - x0) / px).alias("u1"),
-        ((y0 - F.col("e.y1")) / py).alias("v1"),
-        ((F.col("e.x2") - x0) / px).alias("u2"),
-        ((y0 - F.col("e.y2")) / py).alias("v2"),
-    )
-    vmin = F.least("v1", "v2")
-    vmax = F.greatest("v1", "v2")
-    r_lo = F.greatest(F.ceil(vmin - F.lit(0.5)), F.col("row_min").cast("long"))
-    r_hi = F.least(F.ceil(vmax - F.lit(0.5)) - 1, F.col("row_max").cast("long") - 1)
-    # Edges crossing no row are dropped first: sequence(3, 2) would count down.
-    crossing_edges = pix.select(
-        *carried, "u1", "v1", "u2", "v2", r_lo.cast("int").alias("r_lo"), r_hi.cast("int").alias("r_hi")
-    ).filter(F.col("r_lo") <= F.col("r_hi"))
-    crossings = crossing_edges.select(
-        *carried, "u1", "v1", "u2", "v2", F.explode(F.sequence("r_lo", "r_hi")).alias("row"),
-    ).select(
-        *carried, "row",
-        F.floor(
-            F.col("u1")
-            + (F.col("row") + F.lit(0.5) - F.col("v1")) * (F.col("u2") - F.col("u1")) / (F.col("v2") - F.col("v1"))
-            + F.lit(0.5)
-        ).cast("int").alias("b"),
-    )
-    grouped = crossings.groupBy(*carried, "row").agg(F.array_sort(F.collect_list("b")).alias("bs"))
-    bounds = grouped.select(*carried, "row", _toggle_boundaries(F.col("bs")).alias("k"))
-    runs = bounds.select(
-        *carried, "row",
-        F.explode(
-            F.when(
-                F.size("k") >= 2,
-                F.transform(
-                    F.sequence(F.lit(0), F.floor(F.size("k") / 2).cast("int") - 1),
-                    lambda i: F.struct(
-                        F.element_at("k", i * 2 + 1).alias("s"), F.element_at("k", i * 2 + 2).alias("e")
-                    ),
-                ),
-            )
-        ).alias("p"),
-    )
-    out = runs.select(
-        "target", *keep, "row",
-        F.greatest(F.col("p.s"), F.col("col_min")).alias("col_start"),
-        F.least(F.col("p.e"), F.col("col_max")).alias("col_end"),
-        F.col("class_number").cast("short").alias("value"),
-    )
-    return out.filter(F.col("col_start") < F.col("col_end"))
+    carried = ["target", *keep, "value"]
+    rows = burn.join(F.broadcast(frames), "target", "inner").withColumn("value", F.col("class_number").cast("short")).select(
+        *carried, "geom", "row_min", "row_max", "col_min", "col_max")
+    schema = rows.select(*carried).schema
+    for name in ("row", "col_start", "col_end"):
+        schema.add(name, "integer")
+    runs = rows.mapInArrow(burn_batches(grid.x0, grid.y0, grid.px, grid.py, carried), schema)
+    return runs.select("target", *keep, "row", "col_start", "col_end", "value")
 
 
 # --------------------------------------------------------------- overlay ----

@@ -222,3 +222,10 @@ def test_paint_one_crowded_row():
     for i in order:
         line[pdf["col_start"].iat[i]:pdf["col_end"].iat[i]] = pdf["value"].iat[i]
     assert sorted(zip(out["row"], out["col_start"], out["col_end"], out["value"])) == runs_from_grid(line[None, :], 0, 0)
+
+
+def test_a_feature_is_burnt_by_the_task_that_reads_it(spark):
+    burn = spark.createDataFrame([], "target string, class_number int, geom binary")
+    frames = spark.createDataFrame([], "target string, col_min int, col_max int, row_min int, row_max int")
+    plan = raster.rasterize(burn, frames, raster.Grid(0.0, 0.0, 1.0, 1.0))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Generate" not in plan
