@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,13 +36,13 @@ def row_area_km2(row: Column, y0: float, px: float, py: float) -> Column:
     return F.lit(factor) * (_q(F.radians(phi_n)) - _q(F.radians(phi_s))) / F.lit(1.0e6)
 
 
-def row_area_km2_py(row: int, y0: float, px: float, py: float) -> float:
-    """Plain-Python twin of :func:`row_area_km2`, for tests."""
-    def q(phi: float) -> float:
-        s = math.sin(phi)
-        return s / (1.0 - GRS80_E2 * s * s) + math.atanh(GRS80_E * s) / GRS80_E
+def row_area_km2_py(row: np.ndarray | int, y0: float, px: float, py: float) -> np.ndarray | float:
+    """NumPy twin of :func:`row_area_km2`."""
+    def q(phi: np.ndarray | float) -> np.ndarray | float:
+        s = np.sin(phi)
+        return s / (1.0 - GRS80_E2 * s * s) + np.arctanh(GRS80_E * s) / GRS80_E
 
     phi_n = y0 - row * py
     phi_s = phi_n - py
     factor = math.radians(px) * GRS80_A * GRS80_A * (1.0 - GRS80_E2) / 2.0
-    return factor * (q(math.radians(phi_n)) - q(math.radians(phi_s))) / 1.0e6
+    return factor * (q(np.radians(phi_n)) - q(np.radians(phi_s))) / 1.0e6

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cobertura.operators import intervals, overlaps, patches, raster
+from cobertura.operators import intervals, overlaps, patches, raster, tiles
 from cobertura.plans import landscape_queries, raster_queries
 from helpers import covered_cells, runs_from_grid, wkb_multipolygon
 
@@ -118,6 +118,48 @@ def test_clearing_in_areas_counts_each_cell_once(spark):
     assert {(r.kind, r.name, r.year): r.cells for r in found} == expected
 
 
+@pytest.mark.parametrize("size", [3, 8, 512])
+def test_values_in_areas_match_cell_by_cell_count(spark, size):
+    """Painting order, an area of two rows, one without a name, and repeated rows, for any tile size."""
+    rng = np.random.default_rng(11)
+
+    def ring():
+        x, y = rng.integers(0, 14, 2)
+        w, h = rng.integers(2, 9, 2)
+        return [(int(p), int(q)) for p, q in ((x, y), (x + w, y), (x + w, y + h), (x, y + h // 2), (x, y))]
+
+    def covered(r):
+        return covered_cells([[r]], 0, 10, 1, 1, (0, 10), (0, 16))
+
+    shapes = [(int(rng.integers(2, 5)), uid, int(rng.choice([5, 20, 55, 91])), ring()) for uid in range(25)]
+    areas = [("ti", "A", ring()), ("ti", "A", ring()), ("uc", None, ring()), ("uc", "B", [(-1, -1), (20, -1), (20, 12), (-1, 12), (-1, -1)])]
+    cells = np.full((10, 16), -1)
+    for _, _, value, r in sorted(shapes):
+        cells[covered(r)] = value
+    expected = {}
+    for key in {a[:2] for a in areas}:
+        inside = np.any([covered(a[2]) for a in areas if a[:2] == key], axis=0)
+        for value in (5, 20, 55):
+            if n := int((inside & (cells == value)).sum()):
+                expected[*key, value] = n
+    found = tiles.values_in_areas(
+        spark.createDataFrame([("t", p, u, v, bytearray(wkb_multipolygon([[r]]))) for p, u, v, r in [*shapes, shapes[0]]],
+                              "target string, priority int, uid long, value short, geom binary"),
+        spark.createDataFrame([("t", k, n, bytearray(wkb_multipolygon([[r]]))) for k, n, r in [*areas, areas[0]]],
+                              "target string, kind string, name string, geom binary"),
+        ["kind", "name"], GRID, 16, 10, highest=90, size=size).groupBy("kind", "name", "value").agg(F.sum("cells").alias("cells")).collect()
+    assert {(r.kind, r.name, r.value): r.cells for r in found} == expected
+
+
+def test_shapes_travel_as_few_bytes_per_tile(spark):
+    """A shape over 900 grid rows is four rows of a table and not 900, and takes less than a byte per grid row."""
+    fine = raster.Grid(0.0, 10.0, 0.01, 0.01)
+    shape = spark.createDataFrame([("t", bytearray(wkb_multipolygon([[[(0.5, 0.5), (9.5, 0.7), (9.3, 9.5), (0.5, 0.5)]]])))],
+                                  "target string, geom binary")
+    found = tiles.tile_runs(shape, fine, 1000, 1000).collect()
+    assert len(found) == 4 and sum(r.n_runs for r in found) > 900 and sum(len(r.runs) for r in found) < 900
+
+
 SQUARE = [(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)]
 OVERLAPPING = {
     ("a", 1): [[SQUARE]], ("a", 2): [[[(2, 2), (2, 6), (6, 6), (6, 2), (2, 2)]]],  # a corner of 4
