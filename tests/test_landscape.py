@@ -212,6 +212,24 @@ def test_overlap_of_two_many_sided_shapes_equals_a_fine_grid():
     assert total == pytest.approx((masks[0] & masks[1]).sum() * step * step, rel=2e-3)
 
 
+def test_many_pairs_are_measured_at_once(monkeypatch):
+    """Squares with known overlaps, a bow tie and a shape of two rows among them, in steps of any size."""
+    def box(x, y, w, h):
+        corners = np.array([(x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y)], float)
+        return next(overlaps.cut_into_tiles(np.concatenate([corners[:-1], corners[1:]], axis=1), 100.0))[2]
+
+    tie = np.array([(0, 0, 4, 4), (0, 4, 4, 0), (4, 0, 4, 4), (0, 0, 0, 4)], float)
+    tie = np.where((tie[:, 1] > tie[:, 3])[:, None], tie[:, [2, 3, 0, 1]], tie)
+    pairs = [([box(0, 0, 4, 4)], [box(3, 1, 4, 2)], 2), ([box(0, 0, 4, 4)], [box(4, 0, 4, 4)], 0), ([tie], [box(0, 0, 4, 2)], 4),
+             ([box(0, 0, 2, 2), box(1, 0, 2, 2)], [box(0, 1, 9, 9)], 3), ([box(1, 1, 1, 1)], [box(0, 0, 9, 9)], 1)] * 40
+    a, b = (overlaps.outlines([p[side] for p in pairs], np.full(len(pairs), 100.0)) for side in (0, 1))
+    owners = [np.repeat(np.arange(len(pairs)), [len(e) for e in shapes]) for shapes in (a, b)]
+    for step in (1, 50, 1 << 17):
+        monkeypatch.setattr(overlaps, "_PAIRS_AT_ONCE", step)
+        found = overlaps.shared_areas(np.concatenate(a), owners[0], np.concatenate(b), owners[1], len(pairs))
+        assert found == pytest.approx([p[2] for p in pairs], abs=1e-12)
+
+
 def test_overlapping_clearing_has_no_pair_twice(spark, data_dir):
     found = landscape_queries.overlapping_clearing(spark, os.path.join(data_dir, "odd")).collect()
     pairs = {(r.target, *sorted([(r.layer_a, r.uid_a), (r.layer_b, r.uid_b)])) for r in found}
