@@ -19,7 +19,7 @@ import regex
 VOCABULARY_FILE = "word_bpe_49k.json"
 # A stop or comma between a letter and white space is always a piece of its own.
 _LONE_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
-_MAX_CACHED_WORDS = 500_000
+_MAX_CACHED_WORDS = 200_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -52,16 +52,26 @@ class WordEncoder:
             spelled = level.pre_tokenize_str(char)[0][0]
             self._spelling.update(zip(char.encode(), spelled, strict=True))
         self._pieces: dict[str, bytes] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        if len(self._pieces) > _MAX_CACHED_WORDS:
-            self._pieces = {}
         self._index: dict[bytes, int] = {}
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Keep only the words used most: most words of a corpus are rare and don't come again soon."""
+        words, most = list(self._index), np.sort(np.argsort(self._uses, kind="stable")[-_MAX_CACHED_WORDS // 4:])
+        self._ids, self._lengths = self._ids_of(most), self._lengths[most]
+        self._starts, self._uses = np.cumsum(self._lengths) - self._lengths, self._uses[most]
+        self._index = {words[i]: n for n, i in enumerate(most.tolist())}
+
+    def _ids_of(self, which: np.ndarray) -> np.ndarray:
+        """The ids of known words, by their numbers, one after another."""
+        lengths = self._lengths[which]
+        source = np.repeat(self._starts[which] - np.cumsum(lengths) + lengths, lengths)
+        source += np.arange(len(source))
+        return self._ids[source]
+
     def _encode_word(self, word: bytes) -> bytes:
         """The ids of a word as 4-byte integers."""
         if word.isalpha():  # letters of ASCII only: one piece
@@ -96,6 +106,7 @@ class WordEncoder:
         self._index.update(zip(words, range(first, first + len(words)), strict=True))
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
         self._lengths = np.append(self._lengths, lengths)
+        self._uses = np.append(self._uses, np.zeros(len(words), np.int64))
         self._ids = np.append(self._ids, np.frombuffer(b"".join(encoded), np.uint32))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,16 +117,15 @@ class WordEncoder:
             words += self._words(text)
             ends[i + 1] = len(words)
         if len(self._index) > _MAX_CACHED_WORDS:
-            self._reset()
+            self._forget()
+        if len(self._pieces) > _MAX_CACHED_WORDS:
+            self._pieces = {}
         new = set(words).difference(self._index)
         if new:
             self._learn(new)
         which = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
-        lengths = self._lengths[which]
-        word_ends = np.append(0, np.cumsum(lengths))
-        source = np.repeat(self._starts[which] - word_ends[:-1], lengths)
-        source += np.arange(word_ends[-1])
-        return self._ids[source], np.diff(word_ends[ends])
+        self._uses += np.bincount(which, minlength=len(self._uses))
+        return self._ids_of(which), np.diff(np.append(0, np.cumsum(self._lengths[which]))[ends])
 
 
 _encoders: dict[str, WordEncoder] = {}

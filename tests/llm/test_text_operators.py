@@ -366,3 +366,21 @@ def test_repeated_notices_are_found_among_many_paragraphs(spark):
     pages = spark.createDataFrame([(i, f"https://a.example/{i}", page(i)) for i in range(300)], "page_id long, url string, html string")
     for row in html_text.extract_main_text(pages.repartition(5)).collect():
         assert row.text == "\n".join(f"Paragraph {k} of page {row.page_id}." for k in range(100))
+
+
+def test_encoder_forgets_rare_words_and_keeps_frequent_ones(monkeypatch):
+    """Results stay exact while the cache is cut down again and again; the words are made up for the test."""
+    from tokenizers import Tokenizer
+
+    from cobertura.llm import subwords
+
+    monkeypatch.setattr(subwords, "_MAX_CACHED_WORDS", 40)
+    plain, encoder = Tokenizer.from_file(subwords.vocabulary_path()), subwords.WordEncoder(subwords.vocabulary_path())
+    for n in range(12):
+        texts = [f"the forest and the river w{n}x{i} é{i}{n}, of" for i in range(15)]
+        ids, lengths = encoder.encode(texts)
+        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+        assert ids.tolist() == [i for own in expected for i in own] and lengths.tolist() == [len(own) for own in expected]
+        assert b"the" in encoder._index and len(encoder._index) <= 80
+    encoder._forget()
+    assert len(encoder._index) == 10 and {b"the", b"forest", b"river"} <= encoder._index.keys()
