@@ -122,17 +122,19 @@ def municipality_model(boundaries: DataFrame) -> DataFrame:
     """Distinct (biome, name, codibge, polygon-only geometry) of municipalities.
 
     Names and shapes are each made distinct per code before the join, so a
-    code repeated over many rows joins once per distinct name and shape.
+    code repeated over many rows joins once per distinct name and shape. Shapes are
+    shuffled by code and never broadcast: names are few, and would bring all shapes to one task.
     """
     names = municipality_state(boundaries).distinct()
     shapes = (
         boundaries.filter(F.col("kind") == "municipality")
         .select("biome", F.col("geocodigo").alias("cod"), "geom")
+        .repartition("biome", "cod")
         .distinct()
         .select("biome", "cod", polygons_only("geom").alias("geom"))
     )
     return (
-        names.join(shapes, ["biome", "cod"], "inner")
+        names.join(shapes.hint("merge"), ["biome", "cod"], "inner")
         .select("biome", "name", F.col("cod").alias("codibge"), "geom")
         .distinct()
     )

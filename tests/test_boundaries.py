@@ -64,6 +64,13 @@ def test_municipality_join_and_model(spark):
                                                                      ("Belém_Pará", "1501402")]
 
 
+def test_municipality_shapes_are_never_broadcast(spark, small_root):
+    """Only states may be: shapes sent to the few names would all be worked on by one task."""
+    model = B.municipality_model(spark.read.parquet(f"{small_root}/boundaries.parquet"))
+    plan = model._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") == 1 and "SortMergeJoin" in plan
+
+
 def test_extract_polygons_keeps_only_polygons(spark):
     import struct
 
