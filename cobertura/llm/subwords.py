@@ -1,9 +1,10 @@
 """Exact, fast sub-word encoding of many texts with a ``tokenizers`` vocabulary file.
 
-The vocabulary never joins text across white space, so a text's ids are the ids of
-its white-space separated words, one after another. Each distinct word is encoded
-once per process and then looked up, which is many times faster than encoding whole
-texts, because most words of a corpus repeat.
+A vocabulary first splits a text into pieces, such as words, digits and runs of signs,
+and then each piece into sub-words, whatever stands beside it. Here many texts are split
+at once with array operations, and each distinct piece is encoded once per process and
+then looked up. That is many times faster than encoding whole texts, because most pieces
+of a corpus repeat.
 """
 
 from __future__ import annotations
@@ -12,14 +13,21 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-# A stop or comma between a letter and white space is always a piece of its own.
-_LONE_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
-_MAX_CACHED_WORDS = 200_000
+# The split that array operations can do; vocabularies with another one are split by their pattern.
+_WORDS_DIGITS_SIGNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_SPACE, _SIGN, _LETTER, _DIGIT = range(4)
+# Characters that may need more than lower case to be normalized. The first of a run may join the one before it.
+_UNUSUAL = re.compile(r"[^\0-\u012f\u0131-\u02ff]")
+_UNUSUAL_RUN = re.compile(f".?{_UNUSUAL.pattern}+", re.S)
+_MAX_CACHED_WORDS = 400_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -27,8 +35,27 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point, as ``tokenizers`` knows them: white space, letter, digit or another sign."""
+    from tokenizers import Regex, pre_tokenizers
+
+    def found(pattern: str, text: str) -> list[tuple[int, int]]:
+        return [span for _, span in pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text)]
+
+    codes = np.arange(0x40000, dtype=np.uint32)  # higher ones are neither letters, digits nor white space
+    codes[0xD800:0xE000] = ord("?")  # these stand for no character
+    characters = codes.tobytes().decode("utf-32-le")
+    runs = found(r"\p{L}+|\p{N}+|\s+", characters)
+    heads = "".join(characters[start] for start, _ in runs)
+    kinds = np.full(0x110000, _SIGN, np.uint8)
+    for kind, pattern in ((_SPACE, r"\s"), (_LETTER, r"\p{L}"), (_DIGIT, r"\p{N}")):
+        for i, _ in found(pattern, heads):
+            kinds[slice(*runs[i])] = kind
+    return kinds
+
+
 class WordEncoder:
-    """Encodes texts word by word; words already seen come from a bounded cache.
+    """Encodes texts piece by piece; pieces already seen come from a bounded cache.
 
     For vocabularies that split words by a pattern and then merge bytes.
     """
@@ -36,14 +63,17 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._normalize = self._tokenizer.normalizer.normalize_str
-        self._merge = self._tokenizer.model.tokenize
-        steps = json.loads(self._tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+        tokenizer = Tokenizer.from_file(path)
+        normalize = tokenizer.normalizer.normalize_str
+        self._normalize = lru_cache(50_000)(lambda run: normalize(run.encode("utf-8", "replace").decode()))
+        self._merge = tokenizer.model.tokenize
+        steps = json.loads(tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
         self._pattern = regex.compile(steps[0]["pattern"]["Regex"])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._marker = re.compile(b"|".join(re.escape(t.content.encode()) for t in added), re.I)
-        self._marker_start = os.path.commonprefix([t.content for t in added])[:2].encode()
+        self._kinds = _character_kinds() if self._pattern.pattern == _WORDS_DIGITS_SIGNS else None
+        self._markers = {t.content.encode(): i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        contents = [marker.decode() for marker in self._markers]
+        self._marker = re.compile(f"({'|'.join(map(re.escape, contents)) or '(?!)'})")
+        self._marker_start = os.path.commonprefix(contents)
         # The printable stand-in character of each byte, as the vocabulary spells it.
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._spelling = {}
@@ -51,7 +81,6 @@ class WordEncoder:
         for char in map(chr, samples):
             spelled = level.pre_tokenize_str(char)[0][0]
             self._spelling.update(zip(char.encode(), spelled, strict=True))
-        self._pieces: dict[str, bytes] = {}
         self._index: dict[bytes, int] = {}
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
@@ -59,73 +88,111 @@ class WordEncoder:
         self._ids = np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
-        """Keep only the words used most: most words of a corpus are rare and don't come again soon."""
+        """Keep only the pieces used most: most words of a corpus are rare and don't come again soon."""
         words, most = list(self._index), np.sort(np.argsort(self._uses, kind="stable")[-_MAX_CACHED_WORDS // 4:])
         self._ids, self._lengths = self._ids_of(most), self._lengths[most]
         self._starts, self._uses = np.cumsum(self._lengths) - self._lengths, self._uses[most]
         self._index = {words[i]: n for n, i in enumerate(most.tolist())}
 
     def _ids_of(self, which: np.ndarray) -> np.ndarray:
-        """The ids of known words, by their numbers, one after another."""
+        """The ids of known pieces, by their numbers, one after another."""
         lengths = self._lengths[which]
         source = np.repeat(self._starts[which] - np.cumsum(lengths) + lengths, lengths)
         source += np.arange(len(source))
         return self._ids[source]
 
-    def _encode_word(self, word: bytes) -> bytes:
-        """The ids of a word as 4-byte integers."""
-        if word.isalpha():  # letters of ASCII only: one piece
-            pieces = [word.decode().lower()]
-        else:
-            text = word.decode("utf-8", "replace")
-            if self._marker.search(word):
-                return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-            text = text.lower() if word.isascii() else self._normalize(text)
-            pieces = [match[0] for match in self._pattern.finditer(text)]
-        found = []
+    def _learn(self, pieces: list[bytes]) -> None:
+        ids, lengths = array("I"), []
         for piece in pieces:
-            known = self._pieces.get(piece)
-            if known is None:
-                spelled = piece if piece.isascii() and piece.isprintable() else \
-                    piece.encode().decode("latin-1").translate(self._spelling)
-                known = array("I", [t.id for t in self._merge(spelled)]).tobytes()
-                if len(pieces) > 1:  # a word of one piece is remembered as a word
-                    self._pieces[piece] = known
-            found.append(known)
-        return found[0] if len(found) == 1 else b"".join(found)
-
-    def _words(self, text: str | None) -> list[bytes]:
-        data = (text or "").encode("utf-8", "replace")
-        marked = self._marker_start in data and self._marker.search(data)
-        return data.split() if marked else _LONE_STOP.sub(rb" \1", data.lower()).split()
-
-    def _learn(self, words: set[bytes]) -> None:
-        encoded = [self._encode_word(word) for word in words]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+            before = len(ids)
+            if piece in self._markers:
+                ids.append(self._markers[piece])
+            else:
+                text = piece.decode("latin-1")
+                plain = piece.isascii() and text.isprintable()
+                ids.extend([t.id for t in self._merge(text if plain else text.translate(self._spelling))])
+            lengths.append(len(ids) - before)
         first = len(self._index)
-        self._index.update(zip(words, range(first, first + len(words)), strict=True))
-        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
+        self._index.update(zip(pieces, range(first, first + len(pieces)), strict=True))
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths, dtype=np.int64) - lengths)
         self._lengths = np.append(self._lengths, lengths)
-        self._uses = np.append(self._uses, np.zeros(len(words), np.int64))
-        self._ids = np.append(self._ids, np.frombuffer(b"".join(encoded), np.uint32))
+        self._uses = np.append(self._uses, np.zeros(len(pieces), np.int64))
+        self._ids = np.append(self._ids, np.frombuffer(ids, np.uint32))
+
+    def _normalized(self, text: str) -> str:
+        if not text.isascii() and _UNUSUAL.search(text):
+            text = _UNUSUAL_RUN.sub(lambda run: self._normalize(run[0]), text)
+        return text.lower()
+
+    def _split(self, text: str, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which characters of a normalized text start a piece, and which belong to one."""
+        if self._kinds is None:
+            starts, inside = np.zeros((2, len(chars)), bool)
+            for match in self._pattern.finditer(text):
+                starts[match.start()] = inside[match.start():match.end()] = True
+            return starts, inside
+        kinds = self._kinds[chars]
+        inside = kinds != _SPACE
+        starts = kinds == _DIGIT
+        starts[1:] |= kinds[1:] != kinds[:-1]
+        starts[:1] = True
+        starts &= inside
+        # A short ending such as 's or 'll is a piece; letters after it start another one.
+        quotes = np.flatnonzero((chars[:-3] == ord("'")) & starts[:-3])
+        one, two = chars[quotes + 1], chars[quotes + 2]
+        short = np.isin(one, [ord(c) for c in "stmd"])
+        long = (one == ord("l")) & (two == ord("l")) | np.isin(one, [ord("r"), ord("v")]) & (two == ord("e"))
+        starts[quotes[short | long] + 1] = False
+        for after in (quotes[short] + 2, quotes[long] + 3):
+            starts[after] = inside[after]
+        return starts, inside
+
+    def _pieces(self, texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts one after another, and each text's end among them."""
+        parts, last, markers = [], [], []
+        for text in texts:
+            if text and self._marker_start in text:
+                # Texts between markers are split each on its own.
+                own = self._marker.split(text)
+                markers += range(len(parts) + 1, len(parts) + len(own), 2)
+                own[::2] = map(self._normalized, own[::2])
+                parts += own
+            else:
+                parts.append(self._normalized(text or ""))
+            last.append(len(parts) - 1)
+        ends = np.cumsum([len(part) + 1 for part in parts], dtype=np.int64)
+        joined = "\n".join(parts) + "\n\n\n\n"
+        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        starts, inside = self._split(joined, chars)
+        for i in markers:
+            begin, end = ends[i] - len(parts[i]) - 1, ends[i] - 1
+            inside[begin:end], starts[begin:end], starts[begin] = True, False, True
+        first = np.flatnonzero(starts)
+        chars = chars[inside]
+        data = chars.tobytes().decode("utf-32-le").encode()
+        at = np.append(np.flatnonzero(starts[inside]), len(chars))
+        if len(data) > len(chars):
+            sizes = np.add(chars > 0x7F, 1, dtype=np.uint8) + (chars > 0x7FF) + (chars > 0xFFFF)
+            at[1:] = np.cumsum(sizes, dtype=np.int64)[at[1:] - 1]
+        buffers = [None, pa.py_buffer(at), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(first), buffers), np.searchsorted(first, ends[last])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (null: none) one after another, and each text's id count."""
-        words: list[bytes] = []
-        ends = np.zeros(len(texts) + 1, np.int64)
-        for i, text in enumerate(texts):
-            words += self._words(text)
-            ends[i + 1] = len(words)
         if len(self._index) > _MAX_CACHED_WORDS:
             self._forget()
-        if len(self._pieces) > _MAX_CACHED_WORDS:
-            self._pieces = {}
-        new = set(words).difference(self._index)
-        if new:
-            self._learn(new)
-        which = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
-        self._uses += np.bincount(which, minlength=len(self._uses))
-        return self._ids_of(which), np.diff(np.append(0, np.cumsum(self._lengths[which]))[ends])
+        pieces, ends = self._pieces(texts)
+        found = pieces.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self._index.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            numbers[new] = np.arange(len(new)) + len(self._index)
+            self._learn([distinct[i] for i in new.tolist()])
+        which = found.indices.to_numpy()
+        self._uses[numbers] += np.bincount(which, minlength=len(numbers))
+        which = numbers[which]
+        return self._ids_of(which), np.diff(np.append(0, np.cumsum(self._lengths[which]))[ends], prepend=0)
 
 
 _encoders: dict[str, WordEncoder] = {}

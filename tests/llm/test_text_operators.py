@@ -384,3 +384,35 @@ def test_encoder_forgets_rare_words_and_keeps_frequent_ones(monkeypatch):
         assert b"the" in encoder._index and len(encoder._index) <= 80
     encoder._forget()
     assert len(encoder._index) == 10 and {b"the", b"forest", b"river"} <= encoder._index.keys()
+
+
+def test_encoder_splits_texts_as_the_vocabulary_does():
+    """Every character between letters, and quotes, marks, markers and signs in any order; the texts are made up."""
+    from cobertura.llm import subwords
+
+    encoder = subwords.WordEncoder(vocabulary_path())
+    rng = np.random.default_rng(5)
+    parts = ["'", "'s", "'LL", "'re", "'v", "l", "e", "S", "7", "٣", " ", "\n", "\u0301", "É", "İ", "Σ", "ΑΣ", "한", "\u1161", "’", "—",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "😀", "\0", "\x85", "\x1c", "\u2003", ".", "word"]
+    mixed = ["".join(rng.choice(parts, rng.integers(1, 12))) for _ in range(4000)]
+    characters = [f"a{chr(c)}b {chr(c)}" for c in range(0x3400) if c] + [None, "", "'", "x'", "x'l"]
+    for texts in (mixed, characters):
+        ids, lengths = encoder.encode(texts)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == _ids(texts)
+    encoder._kinds = None  # as for a vocabulary with another pattern
+    ids, lengths = encoder.encode(mixed)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == _ids(mixed)
+
+
+def test_pieces_are_encoded_once_whatever_stands_beside_them():
+    """Signs and digits beside known words cost no new encoding; the texts are made up."""
+    from cobertura.llm import subwords
+
+    encoder, merged = subwords.WordEncoder(vocabulary_path()), []
+    merge = encoder._merge
+    encoder._merge = lambda piece: merged.append(piece) or merge(piece)
+    texts = [f"forest{a}river{b}" for a in ",.;:-" for b in "!?)*%"]
+    ids, lengths = encoder.encode(texts)
+    encoder.encode(texts[::-1])
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == _ids(texts)
+    assert len(merged) == len(set(merged)) == 12
