@@ -155,6 +155,8 @@ def _packer(path: str, capacity: int, end_id: int, with_ids: bool):
                 doc_ids = {r: doc_ids[r] for r in waiting}
                 totals = {r: totals[r] for r in waiting}
         yield rows(_sequences(pool, capacity, 0))
+        batch = texts = None  # a Python process that waits for its next task needn't hold the last batch
+        pa.default_memory_pool().release_unused()
 
     return pack
 

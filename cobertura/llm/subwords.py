@@ -14,10 +14,10 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -27,7 +27,7 @@ _SPACE, _SIGN, _LETTER, _DIGIT = range(4)
 # Characters that may need more than lower case to be normalized. The first of a run may join the one before it.
 _UNUSUAL = re.compile(r"[^\0-\u012f\u0131-\u02ff]")
 _UNUSUAL_RUN = re.compile(f".?{_UNUSUAL.pattern}+", re.S)
-_MAX_CACHED_WORDS = 400_000
+_MAX_CACHED_WORDS = 200_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -44,20 +44,23 @@ def _character_kinds() -> np.ndarray:
 
     codes = np.arange(0x40000, dtype=np.uint32)  # higher ones are neither letters, digits nor white space
     codes[0xD800:0xE000] = ord("?")  # these stand for no character
-    characters = codes.tobytes().decode("utf-32-le")
-    runs = found(r"\p{L}+|\p{N}+|\s+", characters)
-    heads = "".join(characters[start] for start, _ in runs)
     kinds = np.full(0x110000, _SIGN, np.uint8)
-    for kind, pattern in ((_SPACE, r"\s"), (_LETTER, r"\p{L}"), (_DIGIT, r"\p{N}")):
-        for i, _ in found(pattern, heads):
-            kinds[slice(*runs[i])] = kind
+    for block in range(0, len(codes), 0x1000):  # the library takes a hundred bytes for each character of a text
+        characters = codes[block:block + 0x1000].tobytes().decode("utf-32-le")
+        runs = found(r"\p{L}+|\p{N}+|\s+", characters)
+        heads = "".join(characters[start] for start, _ in runs)
+        for kind, pattern in ((_SPACE, r"\s"), (_LETTER, r"\p{L}"), (_DIGIT, r"\p{N}")):
+            for i, _ in found(pattern, heads):
+                kinds[block + runs[i][0]:block + runs[i][1]] = kind
     return kinds
 
 
 class WordEncoder:
     """Encodes texts piece by piece; pieces already seen come from a bounded cache.
 
-    For vocabularies that split words by a pattern and then merge bytes.
+    For vocabularies that split words by a pattern and then merge bytes. Known pieces are
+    held in arrays, a few bytes each: Spark may deal tasks to many Python processes in turn,
+    and each keeps its encoder.
     """
 
     def __init__(self, path: str) -> None:
@@ -81,18 +84,23 @@ class WordEncoder:
         for char in map(chr, samples):
             spelled = level.pre_tokenize_str(char)[0][0]
             self._spelling.update(zip(char.encode(), spelled, strict=True))
-        self._index: dict[bytes, int] = {}
+        self._known = pa.array([], pa.large_binary())
         self._starts = np.zeros(0, np.int64)
         self._lengths = np.zeros(0, np.int64)
         self._uses = np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    @property
+    def _index(self) -> dict[bytes, int]:
+        """The known pieces with their numbers."""
+        return {piece: n for n, piece in enumerate(self._known.to_pylist())}
+
     def _forget(self) -> None:
         """Keep only the pieces used most: most words of a corpus are rare and don't come again soon."""
-        words, most = list(self._index), np.sort(np.argsort(self._uses, kind="stable")[-_MAX_CACHED_WORDS // 4:])
+        most = np.sort(np.argsort(self._uses, kind="stable")[-_MAX_CACHED_WORDS // 4:])
         self._ids, self._lengths = self._ids_of(most), self._lengths[most]
         self._starts, self._uses = np.cumsum(self._lengths) - self._lengths, self._uses[most]
-        self._index = {words[i]: n for n, i in enumerate(most.tolist())}
+        self._known = self._known.take(pa.array(most))
 
     def _ids_of(self, which: np.ndarray) -> np.ndarray:
         """The ids of known pieces, by their numbers, one after another."""
@@ -101,9 +109,9 @@ class WordEncoder:
         source += np.arange(len(source))
         return self._ids[source]
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
         ids, lengths = array("I"), []
-        for piece in pieces:
+        for piece in pieces.to_pylist():
             before = len(ids)
             if piece in self._markers:
                 ids.append(self._markers[piece])
@@ -112,8 +120,7 @@ class WordEncoder:
                 plain = piece.isascii() and text.isprintable()
                 ids.extend([t.id for t in self._merge(text if plain else text.translate(self._spelling))])
             lengths.append(len(ids) - before)
-        first = len(self._index)
-        self._index.update(zip(pieces, range(first, first + len(pieces)), strict=True))
+        self._known = pa.concat_arrays([self._known, pieces])
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths, dtype=np.int64) - lengths)
         self._lengths = np.append(self._lengths, lengths)
         self._uses = np.append(self._uses, np.zeros(len(pieces), np.int64))
@@ -179,19 +186,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (null: none) one after another, and each text's id count."""
-        if len(self._index) > _MAX_CACHED_WORDS:
+        if len(self._known) > _MAX_CACHED_WORDS:
             self._forget()
         pieces, ends = self._pieces(texts)
-        found = pieces.dictionary_encode()
-        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        numbers = np.fromiter(map(self._index.get, distinct, repeat(-1)), np.int64, len(distinct))
-        new = np.flatnonzero(numbers < 0)
-        if len(new):
-            numbers[new] = np.arange(len(new)) + len(self._index)
-            self._learn([distinct[i] for i in new.tolist()])
-        which = found.indices.to_numpy()
-        self._uses[numbers] += np.bincount(which, minlength=len(numbers))
-        which = numbers[which]
+        found = pc.index_in(pieces, value_set=self._known)
+        which = found.fill_null(-1).to_numpy().astype(np.int64)
+        if found.null_count:
+            new = pieces.filter(found.is_null()).dictionary_encode()
+            which[which < 0] = new.indices.to_numpy() + len(self._known)
+            self._learn(new.dictionary)
+        self._uses += np.bincount(which, minlength=len(self._uses))
         return self._ids_of(which), np.diff(np.append(0, np.cumsum(self._lengths[which]))[ends], prepend=0)
 
 

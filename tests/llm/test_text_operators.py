@@ -386,6 +386,28 @@ def test_encoder_forgets_rare_words_and_keeps_frequent_ones(monkeypatch):
     assert len(encoder._index) == 10 and {b"the", b"forest", b"river"} <= encoder._index.keys()
 
 
+def test_encoder_remembers_words_in_little_memory():
+    """Every Python process keeps its own words, so a word may take only a few bytes; the words are made up."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from cobertura.llm import subwords
+
+    encoder = subwords.WordEncoder(vocabulary_path())
+    encoder.encode(["the"])
+    words = ["".join(chr(97 + n // 26**k % 26) for k in range(4)) for n in range(40_000)]
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode([" ".join(words)])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert len(encoder._index) >= len(words)
+    assert held < 80 * len(words)
+
+
 def test_encoder_splits_texts_as_the_vocabulary_does():
     """Every character between letters, and quotes, marks, markers and signs in any order; the texts are made up."""
     from cobertura.llm import subwords
