op3_personal_data: texts without personal data are spared most of the search

Symptom: op3_personal_data spends nearly all its CPU time in the JVM on text patterns, though most texts hold no personal data.
Evidence: The plan searched texts without a match once in the filter and again after it, and the search for terms ran a pattern on every single word.
Fix: Texts without an @, a + or a number between dots skip those patterns, no text is searched again after the filter, matches are looked up once, and one pattern finds all long words of a text.
Effect: at 0.6 GB of input CPU 1042 -> 616 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.14 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 223 -> 223 MB; at 6 GB of input CPU 7925 -> 4374 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 31.38 -> 31.38 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 0.6 GB of input CPU 543 -> 476 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -30,6 +30,7 @@ MAX_DISCLOSURE = 0.8
 COPY_KEYS = 4
 COPY_KEY_HASHES = 12
 _MATCH_BLOCK = 64
+_SPANS = "array<struct<kind: string, start: long, end: long, value: string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -57,6 +58,17 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _may_hold(kind: str, text: Column) -> Column:
+    """A quick test that no text with a match of the kind fails, so that most texts are spared the search."""
+    if kind == "email":
+        return text.contains("@")
+    if kind == "ip":
+        return text.rlike(r"\.[0-9]++\.")
+    if kind == "phone":
+        return text.contains("+")
+    return F.lit(True)
+
+
 def _once(value: Column, use) -> Column:
     """``use(value)`` with the value computed once: a lambda's argument isn't computed again for each element."""
     return F.transform(F.array(value), use)[0]
@@ -69,10 +81,7 @@ def _spans(text: Column, pattern: Column, kind: str, valid) -> Column:
     Adding to an array copies it, so matches are taken in short blocks whose starts are
     summed up first: the work stays in proportion to a text with very many matches.
     """
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
-    span = "struct<kind: string, start: long, end: long, value: string>"
-    none = F.array().cast(f"array<{span}>")
+    none = F.array().cast(_SPANS)
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
@@ -94,13 +103,19 @@ def _spans(text: Column, pattern: Column, kind: str, valid) -> Column:
         numbers = F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / _MATCH_BLOCK).cast("int"))
         return F.transform(numbers, lambda i: F.slice(pairs, i * _MATCH_BLOCK + 1, F.lit(_MATCH_BLOCK)))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(F.size(found) > 0, _once(_once(pairs, cut), in_blocks)).otherwise(none)
+    def placed(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+        pairs = F.zip_with(found, between, lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
+        return F.when(F.size(found) > 0, _once(_once(pairs, cut), in_blocks)).otherwise(none)
+
+    return _once(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
 
 
 def base_spans(text: Column) -> Column:
     """All e-mail addresses, IP addresses, payment cards and phone numbers of a text."""
-    return F.concat(*[_spans(text, F.lit(pattern), kind, lambda v, k=kind: _valid(k, v)) for kind, pattern in KINDS.items()])
+    return F.concat(*[
+        F.when(_may_hold(kind, text), _spans(text, F.lit(pattern), kind, lambda v, k=kind: _valid(k, v))).otherwise(F.array().cast(_SPANS))
+        for kind, pattern in KINDS.items()])
 
 
 def _copy_keys(text: Column) -> Column:
@@ -117,6 +132,12 @@ def _copy_keys(text: Column) -> Column:
     return _once(runs, keys)
 
 
+def _long_words(text: Column) -> Column:
+    """The different words of a text that are long enough for a term, in lower case, from first letter to last."""
+    word = r"\p{L}" + r"\S" * (MIN_TERM_CHARS - 3) + r"\S+\p{L}"
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(word), F.lit(0)))
+
+
 def revealing_terms(mentioned: DataFrame, docs: DataFrame) -> DataFrame:
     """Terms (row, term) that reveal an entity of their own document.
 
@@ -168,8 +189,7 @@ def revealing_terms(mentioned: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = stored(disclosing(pairs.join(near_any, "term"), "near_docs"), "term-pairs")
     if pairs.isEmpty():
         return mentioned.select("row", F.lit("").alias("term")).limit(0)
-    lowered = F.transform(words(text), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}]+|[^\p{L}]+$", ""))
-    found = docs.select("content", F.explode(F.array_distinct(lowered)).alias("term")).join(
+    found = docs.select("content", F.explode(_long_words(text)).alias("term")).join(
         pairs.select("term").distinct(), "term", "left_semi")
     counts = grouped(found.distinct()).groupBy("term").agg(different.alias("term_docs"))
     revealing = disclosing(pairs.join(counts, "term"), "term_docs")
@@ -192,9 +212,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     term_spans = (some.select("row", "document.text").join(terms, "row")
                   .select("row", F.explode(_spans(F.col("text"), quoted, TERM, lambda v: F.lit(True))).alias("span"))
                   .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("terms")))
-    joined = some.join(term_spans, "row", "left").select(
-        "document", F.concat("spans", F.coalesce("terms", F.array().cast(some.schema["spans"].dataType))).alias("spans"))
-    return found.filter(F.size("spans") == 0).unionByName(joined)
+    none = F.array().cast(_SPANS)
+    joined = some.join(term_spans, "row", "left").select("document", F.concat("spans", F.coalesce("terms", none)).alias("spans"))
+    # Selecting the column itself would search these texts a second time, after the filter.
+    return found.filter(F.size("spans") == 0).select("document", none.alias("spans")).unionByName(joined)
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 import math
 import re
 import time
+import unicodedata
 import zlib
 
 import numpy as np
@@ -156,6 +157,31 @@ def test_revealing_terms_of_any_case_and_texts_with_very_many_matches(spark):
     assert [(s.kind, s.start, s.end) for s in spans] == _base_spans(many)
 
 
+def test_texts_without_personal_data_are_searched_once(spark, odd):
+    found = personal_data.find_personal_data(odd)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    searches = [line for line in plan if personal_data.EMAIL in line]
+    assert len(searches) == 1 and "Filter" in searches[0]
+    rows = found.select("document.*", F.size("spans").alias("n")).collect()
+    assert collections.Counter(r.text for r in rows) == collections.Counter([*ODD_TEXTS, ODD_TEXTS[4]])
+    assert not any(r.n for r in rows)
+
+
+def test_long_words_equal_words_without_the_signs_around_them(spark):
+    texts = [*ODD_TEXTS, "(Well-known), 'it's' a1b2c 12ab34 x--- ΟΔΟΣ, ΟΔΟΣ-Α İSTANBULİ! e\u0301te\u0301 abc\u2028def\u0085 ab\u00a0cd",
+             "a😀" * 20_000 + "b " + "ab" + "-" * 20_000 + " \v\f-\r\n" + "-" * 20_000]
+
+    def core(word):
+        letters = [i for i, c in enumerate(word) if unicodedata.category(c)[0] == "L"]
+        return word[letters[0]:letters[-1] + 1] if letters else ""
+
+    expected = [t and {w for w in (core(x.lower()) for x in re.split("[ \t-\r]+", t)) if len(w) >= personal_data.MIN_TERM_CHARS}
+                for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    rows = docs.select("n", personal_data._long_words(F.col("text")).alias("words")).collect()
+    assert {r.n: set(r.words or ()) for r in rows} == {n: set(words or ()) for n, words in enumerate(expected)}
+
+
 def test_quality_figures_and_common_lines(spark):
     def figures(text):
         text = text or ""
